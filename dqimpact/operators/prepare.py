@@ -247,3 +247,19 @@ def minmax_normalize(df: DataFrame, col: str, out: str) -> DataFrame:
     )
     # The extremes table has exactly one row, so broadcasting it is bounded.
     return df.crossJoin(F.broadcast(ext)).withColumn(out, scaled).drop("_lo", "_hi")
+
+
+def count_smaller(df: DataFrame, by: list[str], value: str, out: str = "smaller",
+                  decimals: int = 12) -> DataFrame:
+    """Adds ``out``: the number of rows of the same group whose value (rounded to ``decimals``)
+    is strictly smaller. NULL values get NULL.
+
+    The running count is a window over the group's distinct values with their counts, joined
+    back, so ties collapse before any sorting.
+    """
+    r = f"_{value}_r"
+    keyed = df.withColumn(r, F.round(F.col(value), decimals))
+    counts = keyed.where(F.col(r).isNotNull()).groupBy(*by, r).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*by).orderBy(r).rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn(out, F.sum("_c").over(w) - F.col("_c")).drop("_c")
+    return keyed.join(counts, [*by, r], "left").drop(r)
