@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dqimpact.functions.columns import MEASURE_TITLES, MEASURES
 from dqimpact.operators import logs, summarize
 from dqimpact.operators.prepare import minmax_normalize as _minmax
-from dqimpact.session import new_output_dir
+from dqimpact.session import cut_lineage, new_output_dir
 from dqimpact.sources.tables import CATALOG, QUALITY_LOG, SCORE_LOG, read_table
 
 
@@ -39,8 +39,13 @@ def performance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged analysis table, lazily (latest quality joined with the same run's scores)."""
-    return logs.merge_run_logs(_quality(spark, tables_dir), _scores(spark, tables_dir))
+    """The merged analysis table (latest quality joined with the same run's scores).
+
+    It has one row per dataset and every later stage reads it many times (tertiles, issue pairs,
+    per-model fits), so it is checkpointed into the shared folder once instead of being
+    recomputed inside every branch of those plans.
+    """
+    return cut_lineage(logs.merge_run_logs(_quality(spark, tables_dir), _scores(spark, tables_dir)))
 
 
 def merge_run_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,3 +39,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialise the functions of ``module_name`` by value when Spark sends them to Python workers.
+
+    Pandas UDFs defined in this package then run on executors where the package is not
+    installed; a cluster deployment may still ship it with ``--py-files``.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
