@@ -19,18 +19,21 @@ INVALID_REASONS = ["no_label", "bad_label", "bad_cell", "ragged", "one_class", "
 
 
 def dedupe_rows(rows: DataFrame) -> DataFrame:
-    """One row per ``row_id``.
+    """One row per ``row_id``: all columns from the copy with the earliest ``loaded_at``.
 
-    Copies of a row agree in every column except ``loaded_at``; the earliest load time is kept.
-    Rows with different ids are never merged, even when they are identical otherwise. Only the
-    columns present are carried, so a caller that selects fewer columns shuffles less.
+    Copies normally agree in everything but ``loaded_at``; when they do not, the earliest copy
+    wins and equal load times are broken by the other columns in order, so the choice is the same
+    in every job. Rows with different ids are never merged, even when otherwise identical. This is
+    one partial aggregate keyed by ``row_id``, which spreads evenly however skewed datasets are.
+    Without ``loaded_at`` any copy is taken.
     """
     others = [c for c in rows.columns if c not in ("row_id", "loaded_at")]
-    aggs = [F.any_value(c).alias(c) for c in others]
     if "loaded_at" in rows.columns:
-        aggs.append(F.min("loaded_at").alias("loaded_at"))
-    out = rows.groupBy("row_id").agg(*aggs)
-    return out.select(*[c for c in rows.columns if c in out.columns])
+        first = F.min(F.struct("loaded_at", *others)).alias("_first")
+        out = rows.groupBy("row_id").agg(first).select("row_id", "_first.*")
+    else:
+        out = rows.groupBy("row_id").agg(*[F.any_value(c).alias(c) for c in others])
+    return out.select(*rows.columns)
 
 
 def has_bad_cell(features: str = "features") -> Column:

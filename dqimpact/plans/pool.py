@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqimpact.operators import classify, prepare, quality
+from dqimpact.operators import classify, inventory, prepare, quality, summarize
 from dqimpact.session import new_output_dir
 from dqimpact.sources.tables import read_pool
 
@@ -32,10 +32,11 @@ class PreparedPool:
 
 def prepare_pool(spark: SparkSession, tables_dir: str) -> PreparedPool:
     raw = read_pool(spark, tables_dir)
-    rows = prepare.dedupe_rows(raw.select("row_id", "dataset_id", "target", "features"))
-    checks = prepare.validate_pool(rows, prepare.name_ranges(raw))
+    full = prepare.dedupe_rows(raw)
+    checks = prepare.validate_pool(full)
+    rows = full.select("row_id", "dataset_id", "target", "features")
     split = prepare.stratified_split(rows, checks)
-    names = quality.dataset_names(raw.select("dataset_id", "row_id", "feature_names"))
+    names = quality.dataset_names(full)
     return PreparedPool(raw, rows, checks, split, names)
 
 
@@ -61,8 +62,7 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long view of the pool: one row per feature element."""
-    raw = read_pool(spark, tables_dir)
-    rows = prepare.dedupe_rows(raw.drop("loaded_at"))
+    rows = prepare.dedupe_rows(read_pool(spark, tables_dir)).drop("loaded_at")
     return prepare.to_cells(rows).select(
         "dataset_id", "row_id", "target", "position", "feature", "value"
     )
@@ -170,3 +170,43 @@ def imbalance_and_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imb.join(out, "dataset_id").join(t.shape, "dataset_id").orderBy(
         F.desc("class_imbalance"), "dataset_id"
     )
+
+
+def _full_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per row_id with every column but the load time."""
+    return prepare.dedupe_rows(read_pool(spark, tables_dir)).drop("loaded_at")
+
+
+def pool_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: rows, width, cells, header lists, constants, repeats, conflicts, gaps, labels."""
+    return inventory.pool_inventory(_full_rows(spark, tables_dir))
+
+
+def constant_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features with a single usable value across their whole dataset."""
+    rows = _full_rows(spark, tables_dir)
+    const = inventory.constant_positions(rows)
+    names = quality.dataset_names(rows)
+    return quality.with_feature_name(const, names).select(
+        "dataset_id", "position", "feature", "value", "n_values"
+    )
+
+
+def conflicting_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose exact feature vector appears in their dataset with both labels."""
+    return inventory.conflicting_label_rows(_full_rows(spark, tables_dir))
+
+
+def approx_distinct_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct feature vectors per dataset."""
+    return inventory.approx_distinct_vectors(_full_rows(spark, tables_dir))
+
+
+def feature_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """n, min, max, mean, sd and quartiles of every feature of every usable dataset (all rows)."""
+    p = prepare_pool(spark, tables_dir)
+    cells = prepare.to_cells(prepare.valid_rows(p.rows, p.checks).select("dataset_id", "row_id", "features"))
+    s = summarize.summary_stats(cells, ["dataset_id", "position"], "value")
+    return quality.with_feature_name(s, p.names).select(
+        "dataset_id", "position", "feature", "n", "min", "max", "mean", "sd", "q25", "q75"
+    )

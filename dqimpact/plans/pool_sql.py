@@ -8,14 +8,18 @@ functions, which is fine for checking and is exactly what the Spark jobs avoid.
 # Shared steps: one copy per row_id, dataset checks, class quotas, the hash-ordered split.
 _PREPARED = """
 rows AS (
-  SELECT row_id, any_value(dataset_id) AS dataset_id, any_value(target) AS target,
-         any_value(features) AS features
-  FROM module_rows GROUP BY row_id
+SELECT row_id, w.dataset_id AS dataset_id, w.target AS target, w.features AS features,
+         w.feature_names AS feature_names
+  FROM (SELECT row_id, first({'dataset_id': dataset_id, 'target': target, 'features': features,
+                              'feature_names': feature_names}
+                             ORDER BY loaded_at, dataset_id NULLS FIRST, target NULLS FIRST,
+                                      features NULLS FIRST, feature_names NULLS FIRST) AS w
+        FROM module_rows GROUP BY row_id)
 ),
 names AS (
   SELECT dataset_id, min(feature_names) AS min_names, max(feature_names) AS max_names,
          arg_min(feature_names, row_id) AS feature_names
-  FROM module_rows GROUP BY dataset_id
+  FROM rows GROUP BY dataset_id
 ),
 checks AS (
   SELECT dataset_id, count(*) AS n_rows,
@@ -170,9 +174,13 @@ OUTLIER_RATE_SQL = _with(
 
 TO_CELLS_SQL = """
 WITH rows AS (
-  SELECT row_id, any_value(dataset_id) AS dataset_id, any_value(target) AS target,
-         any_value(features) AS features, any_value(feature_names) AS feature_names
-  FROM module_rows GROUP BY row_id
+SELECT row_id, w.dataset_id AS dataset_id, w.target AS target, w.features AS features,
+         w.feature_names AS feature_names
+  FROM (SELECT row_id, first({'dataset_id': dataset_id, 'target': target, 'features': features,
+                              'feature_names': feature_names}
+                             ORDER BY loaded_at, dataset_id NULLS FIRST, target NULLS FIRST,
+                                      features NULLS FIRST, feature_names NULLS FIRST) AS w
+        FROM module_rows GROUP BY row_id)
 )
 SELECT dataset_id, row_id, target, position::INTEGER AS position,
        feature_names[position] AS feature,
