@@ -87,14 +87,10 @@ def fit_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return influence.fit_additive(_split(spark, tables_dir))
 
 
-def influence_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage 3 end to end; writes the merged table, metrics, importances, shares and curves.
-
-    Returns per model and measure the training-weighted importance and its rank.
-    """
-    out = new_output_dir(spark, "influence")
-    merged_table(spark, tables_dir).orderBy("dataset_id").write.parquet(f"{out}/merged")
-    merged = spark.read.parquet(f"{out}/merged")
+def write_influence_stage(merged: DataFrame, out: str) -> DataFrame:
+    """Influence stage on a merged table: writes the model rows, terms, metrics, importances,
+    shares and curves under ``out`` and returns the importances."""
+    spark = merged.sparkSession
     rows = influence.holdout_split(influence.impute_median(influence.melt_scores(merged)))
     rows.write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
@@ -109,6 +105,17 @@ def influence_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{out}/influence_share"
     )
     influence.shape_functions(terms).write.parquet(f"{out}/shape_functions")
+    return imp
+
+
+def influence_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage 3 end to end; writes the merged table, metrics, importances, shares and curves.
+
+    Returns per model and measure the training-weighted importance and its rank.
+    """
+    out = new_output_dir(spark, "influence")
+    merged_table(spark, tables_dir).orderBy("dataset_id").write.parquet(f"{out}/merged")
+    imp = write_influence_stage(spark.read.parquet(f"{out}/merged"), out)
     return imp.select("model", F.col("feature").alias("measure"), "importance", "rank")
 
 
