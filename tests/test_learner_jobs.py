@@ -6,6 +6,7 @@ conflicting rows; a learner that raises must not stop the others.
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -132,3 +133,16 @@ def test_failed_learner_keeps_rows_with_reason(spark, separable):
     assert "solver diverged" in rows[(2, "SVM")]["error"]
     assert rows[(3, "NB")]["balanced_accuracy"] is None
     assert rows[(3, "NB")]["error"].startswith("invalid dataset")
+
+
+def test_tree_separates_adjacent_doubles(spark):
+    low, high = 1.0, math.nextafter(1.0, 2.0)
+    rows = [
+        (9, 1, 0, [low], "train"),
+        (9, 2, 1, [high], "train"),
+        (9, 3, 0, [low], "test"),
+        (9, 4, 1, [high], "test"),
+    ]
+    split = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    got = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split).collect()}
+    assert got == {3: 0, 4: 1}
