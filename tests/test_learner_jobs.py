@@ -146,3 +146,24 @@ def test_tree_separates_adjacent_doubles(spark):
     split = spark.createDataFrame(rows, SPLIT_SCHEMA)
     got = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split).collect()}
     assert got == {3: 0, 4: 1}
+
+
+def test_tree_levels_and_local_subtrees_agree(spark):
+    """The same tree whether large nodes are split by Spark levels or whole subtrees in a group."""
+    rnd = random.Random(11)
+    rows = []
+    for i in range(300):
+        x = [float(rnd.randint(0, 6)), rnd.random(), float(rnd.randint(0, 1))]
+        target = int(x[0] + 4 * x[1] + x[2] + rnd.random() * 2) % 2
+        rows.append((4, i, target, x, "test" if i % 4 == 0 else "train"))
+    split = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    local = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split).collect()}
+    levels = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split, local_rows=100).collect()}
+    assert len(local) == 75
+    assert local == levels
+
+
+def test_forest_with_large_nodes_separates_clusters(separable):
+    predictions = trees.random_forest(separable, n_trees=5, local_rows=100)
+    _check_predictions(predictions, separable)
+    assert all(s >= 0.9 for s in _scores(predictions).values())
