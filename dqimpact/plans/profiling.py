@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqimpact.functions.columns import MEASURES, SCORE_PREFIX, hash_order
-from dqimpact.operators import classify, graph, prepare, quality, strata, summarize
+from dqimpact.operators import classify, drift, graph, prepare, quality, strata, summarize
 from dqimpact.plans.pool import PreparedPool, prepare_pool
 from dqimpact.session import cut_lineage, new_output_dir
-from dqimpact.sources.tables import read_pool
+from dqimpact.sources.tables import QUALITY_LOG, read_pool, read_table
 
 QUALITY_COLUMNS = ["dataset_id", *MEASURES]
 
@@ -86,6 +86,13 @@ def quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
+def quality_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fresh quality profile of every usable dataset against its latest logged quality row, per
+    measure, flagging measures that moved since the last reported run."""
+    q, _ = quality_table(spark, tables_dir)
+    return drift.quality_drift(cut_lineage(q), read_table(spark, tables_dir, QUALITY_LOG))
+
+
 def sampled_class_overlap(spark: SparkSession, tables_dir: str, sample_rows: int = 2000) -> DataFrame:
     """N1 estimated on an explicit class-stratified sample of at most ``sample_rows`` training rows
     per dataset (hash-ordered, so repeatable); smaller datasets are used whole.
