@@ -167,3 +167,25 @@ def test_forest_with_large_nodes_separates_clusters(separable):
     predictions = trees.random_forest(separable, n_trees=5, local_rows=100)
     _check_predictions(predictions, separable)
     assert all(s >= 0.9 for s in _scores(predictions).values())
+
+
+def test_running_sums_span_range_partitions(spark):
+    """One large group spread over several range partitions, small groups and odd weights:
+    running sums and the next value agree with a plain sorted scan."""
+    rnd = random.Random(3)
+    rows = []
+    for g, size in ((1, 600), (2, 1), (3, 5), (4, 40)):
+        values = rnd.sample(range(-5000, 5000), size)
+        rows += [(g, float(v), float(rnd.choice([0, 0.5, 1, 3])), float(rnd.randint(0, 2))) for v in values]
+    df = spark.createDataFrame(rows, "g long, value double, v0 double, v1 double").repartition(3)
+    got = {(r["g"], r["value"]): r for r in trees._running_sums(df, ["g"], "value", {"v0": "l0", "v1": "l1"}).collect()}
+    assert len(got) == len(rows)
+    for g in (1, 2, 3, 4):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        l0 = l1 = 0.0
+        for i, (_, v, a, b) in enumerate(mine):
+            l0 += a
+            l1 += b
+            r = got[(g, v)]
+            assert (r["l0"], r["l1"]) == (l0, l1)
+            assert r["next"] == (mine[i + 1][1] if i + 1 < len(mine) else None)
