@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dqimpact.functions.columns import entropy_term, exact_cube_root_floor, rank_bin
 from dqimpact.operators.prepare import to_cells
+from dqimpact.operators.scan import running_sums
 
 
 def training_rows(split_rows: DataFrame) -> DataFrame:
@@ -80,17 +81,14 @@ def value_bins(vc: DataFrame, shape: DataFrame, bins: int | None = None) -> Data
 
     ``k = floor(cbrt(n))`` bins unless ``bins`` is given; ``r`` = training values strictly smaller
     than the value after rounding to 12 decimals; ``bin = max(0, floor((r k - 1)/(n - 1)))``.
-    The running count is a window over distinct values of one feature, not over its cells.
+    The running count is over distinct values of one feature, not over its cells, and is a scan
+    over range partitions, so a feature of a very large dataset is not sorted in one task.
     """
     vals = vc.groupBy("dataset_id", "position", F.round("value", 12).alias("v12")).agg(
         F.sum("cnt").alias("cnt")
     )
-    w = (
-        Window.partitionBy("dataset_id", "position")
-        .orderBy("v12")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    vals = vals.withColumn("smaller", F.sum("cnt").over(w) - F.col("cnt"))
+    vals = running_sums(vals, ["dataset_id", "position"], "v12", {"cnt": "upto"}, keep=["cnt"])
+    vals = vals.withColumn("smaller", F.col("upto") - F.col("cnt"))
     n = F.col("n_rows")
     k = F.lit(bins) if bins else exact_cube_root_floor(n)
     return vals.join(shape.select("dataset_id", "n_rows"), "dataset_id").select(

@@ -12,7 +12,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dqimpact.operators import classify, learners, trees
+from dqimpact.operators import classify, learners, scan, trees
 from dqimpact.plans import benchmark
 
 SPLIT_SCHEMA = "dataset_id long, row_id long, target int, features array<double>, split string"
@@ -178,7 +178,7 @@ def test_running_sums_span_range_partitions(spark):
         values = rnd.sample(range(-5000, 5000), size)
         rows += [(g, float(v), float(rnd.choice([0, 0.5, 1, 3])), float(rnd.randint(0, 2))) for v in values]
     df = spark.createDataFrame(rows, "g long, value double, v0 double, v1 double").repartition(3)
-    got = {(r["g"], r["value"]): r for r in trees._running_sums(df, ["g"], "value", {"v0": "l0", "v1": "l1"}).collect()}
+    got = {(r["g"], r["value"]): r for r in scan.running_sums(df, ["g"], "value", {"v0": "l0", "v1": "l1"}).collect()}
     assert len(got) == len(rows)
     for g in (1, 2, 3, 4):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
