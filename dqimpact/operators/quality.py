@@ -9,7 +9,7 @@ on the cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqimpact.functions.columns import entropy_term, exact_cube_root_floor, rank_bin
@@ -175,15 +175,39 @@ def noise_ratio(entropy: DataFrame) -> DataFrame:
     )
 
 
+def _interpolated(p: float) -> tuple[Column, Column]:
+    """For a row of ``running_sums`` over a feature's distinct values (``value, cnt, upto, n,
+    next``): whether it holds the lower rank of quantile ``p``, and the quantile it gives.
+
+    Position ``(n-1)p`` between ranks ``floor`` and ``ceil``, interpolated as
+    ``(ceil - pos) * lower + (pos - floor) * upper`` exactly as Spark's ``percentile`` (and
+    NumPy's linear rule), so the quartiles are the same doubles.
+    """
+    pos = (F.col("n") - 1).cast("double") * F.lit(p)
+    lo = F.floor(pos)
+    hi = F.ceil(pos)
+    holds = (F.col("upto") - F.col("cnt") <= lo) & (lo < F.col("upto"))
+    upper = F.when(hi < F.col("upto"), F.col("value")).otherwise(F.col("next"))
+    q = F.when((hi == lo) | (upper == F.col("value")), F.col("value")).otherwise(
+        (hi - pos) * F.col("value") + (pos - lo) * upper
+    )
+    return holds, q
+
+
 def iqr_outliers(vc: DataFrame, k: float = 1.5) -> DataFrame:
     """Interpolated quartiles, Tukey fences and cells strictly outside, per dataset and feature.
 
-    Quartiles use Spark's exact ``percentile`` with the value counts as frequencies, which
-    interpolates at ``(n-1)p`` like NumPy. When q3 = q1 every other value is outside.
+    Quartiles interpolate at ``(n-1)p`` like NumPy and Spark's ``percentile``. They are read
+    from the running counts of each feature's distinct values (a scan over range partitions)
+    and picked by a grouped ``max`` with partial aggregation, so no task holds all distinct
+    values of one feature. When q3 = q1 every other value is outside.
     """
     vd = vc.groupBy("dataset_id", "position", "value").agg(F.sum("cnt").alias("cnt"))
-    q = vd.groupBy("dataset_id", "position").agg(
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)), F.col("cnt")).alias("q")
+    ranked = running_sums(vd, ["dataset_id", "position"], "value", {"cnt": "upto"},
+                          keep=["cnt"], totals={"cnt": "n"})
+    (h1, q1), (h3, q3) = _interpolated(0.25), _interpolated(0.75)
+    q = ranked.groupBy("dataset_id", "position").agg(
+        F.array(F.max(F.when(h1, q1)), F.max(F.when(h3, q3))).alias("q")
     )
     fences = q.select(
         "dataset_id",

@@ -9,10 +9,11 @@ from dqimpact.session import cut_lineage
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, str],
-                 keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, totals: dict[str, str] | None = None) -> DataFrame:
     """Running sums ``sums[c] = sum(c)`` over ``order`` within each ``keys`` group, and ``next``,
-    the following ``order`` value of the group (NULL on the last row), with the columns ``keep``.
-    ``order`` is unique per group.
+    the following ``order`` value of the group (NULL on the last row), with the columns ``keep``
+    and, for each ``totals[c]``, the sum of ``c`` over the whole group. ``order`` is unique per
+    group.
 
     A window partitioned by ``keys`` would sort a whole group in one task, and a dataset holding
     a third of the pool has one group per feature with every distinct value.
@@ -23,6 +24,7 @@ def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, str
     The partition number is stored in a checkpoint, so both uses see the same partitioning.
     """
     keep = keep or []
+    totals = totals or {}
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(
         df.repartitionByRange(n_parts, *keys, order).withColumn("_part", F.spark_partition_id())
@@ -34,19 +36,22 @@ def running_sums(df: DataFrame, keys: list[str], order: str, sums: dict[str, str
         *part_keys, order, *keep, *[F.sum(c).over(upto).alias(f"_run_{c}") for c in sums],
         F.lead(order).over(local_w).alias("_next"),
     )
-    totals = ranged.groupBy(*part_keys).agg(
-        *[F.sum(c).alias(f"_tot_{c}") for c in sums], F.min(order).alias("_first")
+    per_part = ranged.groupBy(*part_keys).agg(
+        *[F.sum(c).alias(f"_tot_{c}") for c in {**sums, **totals}], F.min(order).alias("_first")
     )
     by_part = Window.partitionBy(*keys).orderBy("_part")
     before = by_part.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    whole = Window.partitionBy(*keys)
+    offsets = per_part.select(
         *part_keys,
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
+        *[F.sum(f"_tot_{c}").over(whole).alias(out) for c, out in totals.items()],
         F.lead("_first").over(by_part).alias("_next_first"),
     )
     joined = local.join(offsets, part_keys)
     return joined.select(
         *keys, order, *keep,
         *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(out) for c, out in sums.items()],
+        *totals.values(),
         F.coalesce(F.col("_next"), F.col("_next_first")).alias("next"),
     )
