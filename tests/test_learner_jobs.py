@@ -158,13 +158,13 @@ def test_tree_levels_and_local_subtrees_agree(spark):
         rows.append((4, i, target, x, "test" if i % 4 == 0 else "train"))
     split = spark.createDataFrame(rows, SPLIT_SCHEMA)
     local = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split).collect()}
-    levels = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split, local_rows=100).collect()}
+    levels = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split, local_rows=100, node_rows=100).collect()}
     assert len(local) == 75
     assert local == levels
 
 
 def test_forest_with_large_nodes_separates_clusters(separable):
-    predictions = trees.random_forest(separable, n_trees=5, local_rows=100)
+    predictions = trees.random_forest(separable, n_trees=5, local_rows=100, node_rows=100)
     _check_predictions(predictions, separable)
     assert all(s >= 0.9 for s in _scores(predictions).values())
 
