@@ -29,11 +29,12 @@ def kruskal(edges):
     return keep
 
 
-@pytest.mark.parametrize("block_size", [2048, 40])
-def test_tree_equals_kruskal_on_all_pairs(spark, sf0001, block_size):
+@pytest.mark.parametrize("block_size,local_edges", [(2048, graph.LOCAL_EDGES), (40, graph.LOCAL_EDGES), (40, 0)],
+                         ids=["one-block", "grouped-kruskal", "boruvka"])
+def test_tree_equals_kruskal_on_all_pairs(spark, sf0001, block_size, local_edges):
     p = prepare_pool(spark, sf0001)
     blocked = graph.with_blocks(p.train, block_size).checkpoint()
-    tree = graph.spanning_tree(blocked).toPandas()
+    tree = graph.spanning_tree(blocked, local_edges).toPandas()
     pairs = graph.pairwise_distances(blocked).toPandas()
     sizes = p.train.groupBy("dataset_id").count().toPandas().set_index("dataset_id")["count"]
     for ds, g in pairs.groupby("dataset_id"):
