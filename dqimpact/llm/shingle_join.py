@@ -34,6 +34,7 @@ from dqimpact.session import new_output_dir
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 PAIRS_PER_TASK_KEY = 5_000
+MAX_BROADCAST_PAIRS = 500_000
 
 STAR_TURNS = 2
 
@@ -156,7 +157,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     """Those of ``pairs`` (``a``, ``b``: documents) that are similar.
 
     Each document's text goes to the pairs that need it. A task reads them in order, one ``a`` and then
-    its ``b``, and holds two sets at a time. An ``a`` of many pairs is dealt to several tasks.
+    its ``b``, and holds two sets at a time. An ``a`` of many pairs is dealt to several tasks. Up to
+    ``MAX_BROADCAST_PAIRS`` pairs go to the texts; more are joined with them by a shuffle.
     """
     salts = (F.col("n") / PAIRS_PER_TASK_KEY).cast("int")
     counts = pairs.groupBy("a").agg(F.count("*").alias("n"))
@@ -170,6 +172,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
         .groupBy(F.coalesce("b", "a").alias("doc"))
         .agg(F.collect_list(F.struct("a", "salt", "b")).alias("need"))
     )
+    if pairs.count() <= MAX_BROADCAST_PAIRS:
+        needs = F.broadcast(needs)
     sent = (
         docs.join(needs, "doc")
         .select("text", F.explode("need").alias("need"))
@@ -227,18 +231,23 @@ def group_similar(
 
     kinds = "doc bigint, n_shingles bigint, same bigint, bits array<bigint>, entries array<bigint>"
     found = save(rows.mapInPandas(sets, kinds), "sets")
-    nodes = found.where("same IS NOT NULL").groupBy("same").agg(F.min("doc").alias("node"))
+    nodes = save(
+        found.where("same IS NOT NULL")
+        .groupBy("same", "n_shingles", "bits")
+        .agg(F.min("doc").alias("node")),
+        "nodes",
+    )
     entry = Window.partitionBy("entry")
     met = save(
         found.where("entries IS NOT NULL")
-        .select("same", "n_shingles", "bits", F.explode("entries").alias("entry"))
+        .select("same", F.explode("entries").alias("entry"))
         .withColumn("others", F.count("*").over(entry))
         .where("others > 1")
         .distinct(),
         "met",
     )
     links = spark.createDataFrame([], "a bigint, b bigint")
-    groups = nodes.select("same", F.col("same").alias("group"))
+    groups = nodes.withColumn("group", F.col("node"))
     for turn in range(STAR_TURNS + 1):
         apart = (
             met.join(groups, "same")
@@ -271,7 +280,7 @@ def group_similar(
         links = links.union(save(_verified(rows, tried, shingle_words, percent), f"links-{turn}"))
         if turn < STAR_TURNS:
             joined = nodes.join(connected_components(links), "node", "left")
-            groups = save(joined.select("same", F.coalesce("component", "node").alias("group")), f"groups-{turn}")
+            groups = save(joined.withColumn("group", F.coalesce("component", "node")), f"groups-{turn}")
     repeated_keys = found.where("same IS NOT NULL").join(nodes, "same").where("doc != node").select(
         F.col("node").alias("a"), F.col("doc").alias("b")
     )
