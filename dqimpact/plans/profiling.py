@@ -155,39 +155,42 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def refresh_quality(spark: SparkSession, pool: DataFrame, state_dir: str, batch: str = "month") -> DataFrame:
     """Keep a quality table current as pool rows arrive, recomputing only touched datasets.
 
-    Rows are taken in batches of ``loaded_at`` (``batch`` is a ``date_trunc`` unit). For each
-    batch not yet committed in ``state_dir/commits``: datasets with a row_id not seen before are
+    Rows are taken in batches of ``loaded_at`` (``batch`` is a ``date_trunc`` unit). In each turn, the
+    earliest batch with a row_id not in ``state_dir/rows`` is taken: the datasets of its new rows are
     recomputed over all their rows loaded so far (a re-delivered copy of a seen row touches
     nothing), and their raw measures (noise before normalising, or a removal when the dataset is
-    no longer usable) are appended to ``state_dir/measures`` under the batch; then the batch is
-    committed. A restart resumes after the last committed batch. The result renormalises noise
-    over the latest raw measures of every dataset.
+    no longer usable) are appended to ``state_dir/measures`` under the turn's number; then the rows
+    are. So rows that come later in a period already seen are not missed, and a restart resumes with
+    the first rows not yet recorded. The result renormalises noise over the latest raw measures of every
+    dataset.
     """
     measures_path = f"{state_dir}/measures"
-    commits_path = f"{state_dir}/commits"
+    rows_path = f"{state_dir}/rows"
     keyed = pool.withColumn("_batch", F.date_trunc(batch, "loaded_at"))
-    batches = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]  # a few dozen
-    commits = _read_or_none(spark, commits_path)
-    done = set() if commits is None else {r[0] for r in commits.collect()}
-    for b in batches:
-        if b in done:
-            continue
-        seen = keyed.where(F.col("_batch") < F.lit(b)).select("row_id").distinct()
-        new = keyed.where(F.col("_batch") == F.lit(b)).join(seen, "row_id", "left_anti")
+    while True:
+        seen = _read_or_none(spark, rows_path)
+        new = keyed if seen is None else keyed.join(seen, "row_id", "left_anti")
+        b = new.agg(F.min("_batch")).first()[0]
+        if b is None:
+            break
+        reached, turn = (b, 0) if seen is None else seen.agg(F.max("batch"), F.max("turn") + 1).first()
+        new = cut_lineage(new.where(F.col("_batch") == F.lit(b)).select("row_id", "dataset_id").distinct())
         touched = new.select("dataset_id").distinct()
-        upto = keyed.where(F.col("_batch") <= F.lit(b)).drop("_batch").join(touched, "dataset_id", "left_semi")
+        upto = keyed.where(F.col("_batch") <= F.lit(max(b, reached))).drop("_batch").join(
+            touched, "dataset_id", "left_semi"
+        )
         full = prepare.dedupe_rows(upto)
         checks = prepare.validate_pool(full)
         rows = full.select("row_id", "dataset_id", "target", "features")
         p = PreparedPool(upto, rows, checks, prepare.stratified_split(rows, checks), quality.dataset_names(full))
         raw = raw_measures(p)
         upd = touched.join(raw, "dataset_id", "left").withColumn("removed", F.col("class_imbalance").isNull())
-        upd.withColumn("batch", F.lit(b)).write.mode("append").parquet(measures_path)
-        spark.createDataFrame([(b,)], "batch timestamp").write.mode("append").parquet(commits_path)
+        upd.withColumn("turn", F.lit(turn)).write.mode("append").parquet(measures_path)
+        new.select("row_id", F.lit(b).alias("batch"), F.lit(turn).alias("turn")).write.mode("append").parquet(rows_path)
     m = _read_or_none(spark, measures_path)
     if m is None:
         return spark.createDataFrame([], ", ".join(f"{c} double" if c != "dataset_id" else "dataset_id long" for c in QUALITY_COLUMNS))
-    latest = m.groupBy("dataset_id").agg(F.max_by(F.struct(*[c for c in m.columns if c != "dataset_id"]), "batch").alias("r"))
+    latest = m.groupBy("dataset_id").agg(F.max_by(F.struct(*[c for c in m.columns if c != "dataset_id"]), "turn").alias("r"))
     current = latest.select("dataset_id", "r.*").where(~F.col("removed"))
     return normalise_noise(current.select("dataset_id", "class_imbalance", "class_overlap", "noise_raw",
                                           "irrelevant_features", "outlier"))

@@ -53,8 +53,10 @@ def landing_stream(spark: SparkSession, lines: DataFrame, state_dir: str,
         return spark.createDataFrame(
             [], "dataset_id long, row_id long, target int, features array<double>, feature_names array<string>"
         )
-    ingest_landing(spark, complete_files(all_lines, None), no_pool, state_dir)
-    return spark.read.parquet(f"{state_dir}/pool").select(*POOL_COLUMNS)
+    decisions = ingest_landing(spark, complete_files(all_lines, None), no_pool, state_dir)
+    # a line that came late may have turned the decision on its file
+    accepted = decisions.where("accepted").select("dataset_id").distinct()
+    return spark.read.parquet(f"{state_dir}/pool").join(accepted, "dataset_id", "left_semi").select(*POOL_COLUMNS)
 
 
 def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,14 +18,18 @@ from dqimpact.session import new_output_dir
 from dqimpact.sources.tables import QUALITY_LOG, SCORE_LOG
 
 
-def table_stream(spark: SparkSession, source_dir: str, pattern: str, max_files: int = 1) -> DataFrame:
-    """Parquet files of ``source_dir`` matching ``pattern`` read as a stream, a file per batch."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{pattern}").schema
+def table_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """A table read as a stream, ``max_files`` files per batch.
+
+    The table may be one file or a folder of part files. The last letter of its name is given as a
+    pattern, because Spark streams a single file only from a path with a pattern.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}"
+    schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
+        .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 
 

@@ -64,3 +64,35 @@ def test_landing_stream_matches_accepted_files(spark, sf001):
     want = want[want["dataset_id"].isin(accepted)]
     g = got.toPandas()
     assert sorted(zip(g.dataset_id, g.row_id)) == sorted(zip(want.dataset_id, want.row_id))
+
+
+def test_a_table_of_part_files_streams_whole(spark, sf001):
+    folder = new_output_dir(spark, "part-files")
+    scores = spark.read.parquet(f"{sf001}/score_log.parquet")
+    scores.repartition(3).write.parquet(f"{folder}/score_log.parquet")
+    assert_same(
+        logs.score_log_stream_latest(spark, folder), streams_sql.SCORE_LOG_STREAM_LATEST_SQL, sf001, ["dataset_id", "model"]
+    )
+
+
+def test_lines_that_come_after_a_file_seemed_complete_are_kept(spark):
+    import datetime as dt
+
+    folder = new_output_dir(spark, "late-lines")
+    schema = "file_name string, line_no int, text string, received_at timestamp"
+    first = dt.datetime(2024, 1, 1)
+
+    def write(numbers, days, name="pool/7.csv"):
+        # made-up landed file
+        rows = [(name, n, f"{n},{n % 5},{n % 2}" if n else "a,b,target", first + dt.timedelta(days=days)) for n in numbers]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        return {r["row_id"] for r in landing_stream.landing_stream(spark, stream, state).collect()}
+
+    state = new_output_dir(spark, "late-state")
+    write(range(0, 21), 0)
+    assert run() == set(range(1, 21))
+    write(range(21, 41), 9)
+    assert run() == set(range(1, 41))
