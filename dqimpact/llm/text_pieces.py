@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterable
 _BREAK = re.compile(r"(?= \S)")
 _LOOSE = re.compile(r"\s")
 
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 300_000
+CHARS_AT_ONCE = 2_000_000
 
 
 class PieceTokens:
@@ -29,6 +30,16 @@ class PieceTokens:
         self._other: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Texts are cut a few at a time, to hold few stretches at once."""
+        found, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= CHARS_AT_ONCE or end == len(texts):
+                found += self._encode_some(texts[start:end])
+                start, size = end, 0
+        return found
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
         if len(self._after_space) + len(self._other) > MAX_REMEMBERED:
             self._after_space.clear()
             self._other = {"": b""}
