@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqimpact.llm.text_pieces import PieceTokens
+from dqimpact.llm.text_pieces import PieceTokens, runs
 from dqimpact.session import new_output_dir
 
 SEQUENCE_TOKENS = 1024
@@ -40,11 +40,24 @@ def _tokens(tokenizer_file: str) -> PieceTokens:
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def encode_all(texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 10_000):
-            for found in tokenizer.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+    # a byte-level vocabulary writes each byte as one character
+    vocabulary = tokenizer.get_vocab()
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, "i8")
+    for token, number in vocabulary.items():
+        n_bytes[number] = len(token)
+
+    def encode_all(pieces: list[str]) -> Iterator[bytes]:
+        """Encodes many pieces as one text and cuts its ids where the pieces end."""
+        for run in runs(pieces):
+            (found,) = tokenizer.encode_batch_fast(["".join(run)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum([len(piece.encode()) for piece in run])
+            reached = np.cumsum(n_bytes[ids])
+            cuts = np.searchsorted(reached, ends)
+            if reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+                raise ValueError("the tokens do not spell the text; is this a byte-level tokenizer?")
+            data, after = ids.tobytes(), (4 * (cuts + 1)).tolist()
+            yield from (data[a:b] for a, b in zip([0, *after], after))
 
     return PieceTokens(encode_all)
 

@@ -8,13 +8,23 @@ throughout a corpus, each worker tokenizes a stretch once and looks it up afterw
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 _BREAK = re.compile(r"(?= \S)")
-_LOOSE = re.compile(r"\s")
+_LOOSE = re.compile(r" (?:\s|\Z)")
 
 MAX_REMEMBERED = 300_000
 CHARS_AT_ONCE = 2_000_000
+RUN_PIECES = 1_000
+
+
+def runs(pieces: list[str]) -> Iterator[list[str]]:
+    """The pieces in order, in runs that give the same tokens when they are joined to one text."""
+    start = 0
+    for end in range(1, len(pieces) + 1):
+        if end == len(pieces) or end - start == RUN_PIECES or not _BREAK.match(pieces[end]):
+            yield pieces[start:end]
+            start = end
 
 
 class PieceTokens:
@@ -45,13 +55,11 @@ class PieceTokens:
             self._other = {"": b""}
         plain, loose = [], {}
         for n, text in enumerate(texts):
-            words = text.split(" ")
-            if "" in words[1:] or "  " in text or any(_LOOSE.match(w) for w in words[1:]):
-                words = _BREAK.split(text)
-                loose[n] = words
+            if _LOOSE.search(text):
+                loose[n] = _BREAK.split(text)
                 plain.append(None)
             else:
-                plain.append(words)
+                plain.append(text.split(" "))
         spaced = {w for words in plain if words for w in words[1:]} - self._after_space.keys()
         first = {words[0] for words in plain if words}.union(*loose.values()) - self._other.keys()
         new = [*spaced], [*first]
