@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from dqimpact.session import new_output_dir
 
 FILE_BYTES = 32 * 2**20
+MAX_TASKS = 20_000
 _LEVEL = 4
 _URL = ":/?#[]@!$&'()*+,;=%~"
 _FIELDS = ["key", "url", "type", "bytes", "digest", "refers_to", "payload"]
@@ -233,6 +234,11 @@ def read_archives(files: DataFrame) -> DataFrame:
     )
 
 
+def _one_per_task(files: DataFrame) -> DataFrame:
+    """Spread a saved table of file names, which is small itself, so that the files are worked on in parallel."""
+    return files.repartitionByRange(max(1, min(files.count(), MAX_TASKS)), "file")
+
+
 def archive_pages(
     pages: DataFrame, date: str, key: str = "page_id", url: str = "url", html: str = "html", min_bytes: int = 0
 ) -> DataFrame:
@@ -245,4 +251,5 @@ def archive_pages(
 
     named = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
     records = save(write_archives(named, f"{folder}/streams", date), "records")
-    return save(normalise(find_revisits(records, min_bytes), f"{folder}/archives"), "files")
+    revisits = save(find_revisits(records, min_bytes), "revisits")
+    return _one_per_task(save(normalise(_one_per_task(revisits), f"{folder}/archives"), "files"))
