@@ -38,7 +38,7 @@ MAX_BROADCAST_PAIRS = 500_000
 
 STAR_TURNS = 2
 
-_CHANCE_COST = 1_000.0
+_CHANCE_COST = 100.0
 _SET = ("same", "n_shingles", "bits", "group")
 
 
