@@ -20,12 +20,13 @@ out; rows with equal keys count as one document, linked if their texts differ.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqimpact.llm.components import connected_components
@@ -38,8 +39,11 @@ MAX_BROADCAST_PAIRS = 500_000
 
 STAR_TURNS = 2
 
+ENTRIES_AT_ONCE = 2_000_000
+
 _CHANCE_COST = 100.0
-_SET = ("same", "n_shingles", "bits", "group")
+# an entry's tag within its bucket and the set's reference share 64 bits
+_TAG_BITS, _REF_BITS = 28, 36
 
 
 class _WordHashes(dict):
@@ -79,6 +83,7 @@ class SegmentIndex:
     def __init__(self, percent: int):
         self._percent = percent
         self._starts = [1]
+        self._allocations: dict[int, tuple[int, int, int]] = {}
 
     def band(self, size: int) -> int:
         """Sets of similar sizes are in the same or in neighbouring bands."""
@@ -86,9 +91,10 @@ class SegmentIndex:
             self._starts.append(self._starts[-1] * 100 // self._percent + 1)
         return int(np.searchsorted(self._starts, size, "right")) - 1
 
-    @lru_cache(maxsize=4096)  # noqa: B019
     def allocation(self, band: int) -> tuple[int, int, int]:
         """Segments to match exactly, segments to match but for one shingle, and spare matches."""
+        if band in self._allocations:
+            return self._allocations[band]
         while len(self._starts) < band + 2:
             self.band(self._starts[-1])
         largest = self._starts[band + 1] - 1
@@ -102,7 +108,8 @@ class SegmentIndex:
             return segments + deleting * width + _CHANCE_COST * segments * 2.0**-width
 
         deleting = min(range(needed // 2 + 1), key=cost)
-        return needed - 2 * deleting, deleting, spare
+        self._allocations[band] = needed - 2 * deleting, deleting, spare
+        return self._allocations[band]
 
     def entries(self, shingles: np.ndarray) -> np.ndarray:
         """Entries of a set, as 64-bit numbers."""
@@ -197,6 +204,113 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     return sent.mapInPandas(run, "a bigint, b bigint")
 
 
+def _batch(schema: pa.Schema, size: int, **columns: list | np.ndarray) -> pa.RecordBatch:
+    """A batch with these columns; the others of ``schema`` are NULL."""
+    arrays = [
+        pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema
+    ]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+_BITS = pa.list_(pa.int64())
+_DOC = [("doc", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.int64()), ("bits", _BITS)]
+_DEALT = pa.schema([("deal", pa.int64()), ("bucket", pa.int64()), ("met", pa.bool_()), ("packed", pa.binary()), *_DOC])
+_FOUND = pa.schema([*_DOC, ("entry", pa.int64()), ("ref", pa.int64())])
+_DOC_TYPES = "doc bigint, n_shingles bigint, same bigint, bits array<bigint>"
+
+
+def _deal(entries: np.ndarray, refs: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Index entries of many sets, packed into one row for each bucket.
+
+    Of an entry that several of the sets have, one set goes to the bucket. All of them go to any other
+    place, as known to meet, so that an entry of very many sets isn't gathered in its bucket.
+    """
+    bucket = (entries >> np.uint64(_TAG_BITS)) % np.uint64(buckets)
+    packed = (entries << np.uint64(_REF_BITS)) | refs
+    order = np.argsort(bucket.astype("u2") if buckets < 2**16 else bucket, kind="stable")
+    bucket, packed = bucket[order], packed[order]
+    starts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+    rows = []
+    for number, part in zip(bucket[starts].tolist(), np.split(packed, starts[1:])):
+        part = np.unique(part)
+        again = np.diff(part >> np.uint64(_REF_BITS), prepend=np.uint64(2**63)) == 0
+        rows.append((number, number, False, part[~again].tobytes()))
+        if again.any():
+            several = again | np.append(again[1:], False)
+            deal = xxhash.xxh3_64_intdigest(part.tobytes()) % buckets
+            rows.append((deal, number, True, part[several].tobytes()))
+    deal, bucket, met, data = map(list, zip(*rows))
+    return _batch(_DEALT, len(rows), deal=deal, bucket=bucket, met=met, packed=data)
+
+
+def _meeting(bucket: int, packed: list[bytes], met: bool) -> pa.RecordBatch:
+    """Entries of one bucket that several sets have, with these sets."""
+    part = np.unique(np.frombuffer(b"".join(packed), "u8"))
+    tags = part >> np.uint64(_REF_BITS)
+    if not met:
+        again = np.diff(tags, prepend=np.uint64(2**63)) == 0
+        several = again | np.append(again[1:], False)
+        part, tags = part[several], tags[several]
+    entry = tags.astype("i8") + (bucket << _TAG_BITS)
+    return _batch(_FOUND, len(part), entry=entry, ref=(part & np.uint64(2**_REF_BITS - 1)).astype("i8"))
+
+
+def _index(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows of documents (``doc``, ``n_shingles``, ``same``, ``bits``) and of index entries that several sets
+    have (``entry``, ``ref``: the low bits of ``same``).
+
+    Entries and references are shortened to 64 bits together. Where shortened ones agree by chance, a few
+    more pairs are compared, but none is missed.
+    """
+    buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, seen, entries, refs, held = SegmentIndex(percent), set(), [], [], 0
+        for batch in batches:
+            docs = []
+            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
+                shingles = shingle_set(text, size)
+                same = xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
+                docs.append((doc, len(shingles), same, parity_bits(shingles)))
+                if same is None or same in seen:
+                    continue
+                seen.add(same)
+                entries.append(index.entries(shingles))
+                refs.append(np.full(len(entries[-1]), same & (2**_REF_BITS - 1), "u8"))
+                held += len(entries[-1])
+                if held >= ENTRIES_AT_ONCE:
+                    yield _deal(np.concatenate(entries), np.concatenate(refs), buckets)
+                    seen, entries, refs, held = set(), [], [], 0
+            if docs:
+                doc, n, same, bits = map(list, zip(*docs))
+                deal = [d % buckets for d in doc]
+                yield _batch(_DEALT, len(docs), deal=deal, doc=doc, n_shingles=n, same=same, bits=bits)
+        if held:
+            yield _deal(np.concatenate(entries), np.concatenate(refs), buckets)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for batch in batches:
+            docs = batch.filter(pc.is_valid(batch.column("doc")))
+            yield _batch(_FOUND, len(docs), **{name: docs.column(name) for name, _ in _DOC})
+            index = batch.filter(pc.is_valid(batch.column("bucket")))
+            for bucket, met, packed in zip(*(index.column(c).to_pylist() for c in ("bucket", "met", "packed"))):
+                if met:
+                    yield _meeting(bucket, [packed], True)
+                    continue
+                if bucket != now and held:
+                    yield _meeting(now, held, False)
+                    held = []
+                now = bucket
+                held.append(packed)
+        if held:
+            yield _meeting(now, held, False)
+
+    dealt = rows.mapInArrow(sets, f"deal bigint, bucket bigint, met boolean, packed binary, {_DOC_TYPES}")
+    gathered = dealt.repartition("deal").sortWithinPartitions("met", "bucket")
+    return gathered.mapInArrow(meet, f"{_DOC_TYPES}, entry bigint, ref bigint")
+
+
 def group_similar(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -214,74 +328,59 @@ def group_similar(
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text")).where(
         "doc IS NOT NULL"
     )
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, seen = SegmentIndex(percent), set()
-        for batch in batches:
-            out = []
-            for doc, value in zip(batch["doc"], batch["text"]):
-                shingles = shingle_set(value, shingle_words)
-                same = xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
-                new = same is not None and same not in seen
-                seen.add(same)
-                entries = index.entries(shingles).view("i8") if new else None
-                out.append((doc, len(shingles), same, parity_bits(shingles), entries))
-            names = ["doc", "n_shingles", "same", "bits", "entries"]
-            yield pd.DataFrame(out, columns=names).astype({"same": "Int64"})
-
-    kinds = "doc bigint, n_shingles bigint, same bigint, bits array<bigint>, entries array<bigint>"
-    found = save(rows.mapInPandas(sets, kinds), "sets")
+    indexed = save(_index(rows, shingle_words, percent), "index")
+    found = indexed.where("doc IS NOT NULL")
     nodes = save(
         found.where("same IS NOT NULL")
-        .groupBy("same", "n_shingles", "bits")
-        .agg(F.min("doc").alias("node")),
+        .groupBy("same", "n_shingles")
+        .agg(F.min("doc").alias("node"), F.first("bits").alias("bits")),
         "nodes",
     )
-    entry = Window.partitionBy("entry")
-    met = save(
-        found.where("entries IS NOT NULL")
-        .select("same", F.explode("entries").alias("entry"))
-        .withColumn("others", F.count("*").over(entry))
-        .where("others > 1")
-        .distinct(),
-        "met",
-    )
+    refs = nodes.select("node", F.col("same").bitwiseAND(F.lit(2**_REF_BITS - 1)).alias("ref"))
+    met = save(indexed.where("entry IS NOT NULL").join(refs, "ref").select("entry", "node"), "met")
+    sketches = nodes.select("node", "n_shingles", "bits")
+
     links = spark.createDataFrame([], "a bigint, b bigint")
-    groups = nodes.withColumn("group", F.col("node"))
+    # first the sets with the most shared entries are compared with the others, later any
+    groups = nodes.select("node", F.col("node").alias("group")).join(
+        met.groupBy("node").agg(F.count("*").alias("order")), "node"
+    )
     for turn in range(STAR_TURNS + 1):
-        apart = (
-            met.join(groups, "same")
-            .withColumn("low", F.min("group").over(entry))
-            .withColumn("high", F.max("group").over(entry))
+        members = met.join(groups, "node")
+        heads = (
+            members.groupBy("entry")
+            .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("order", "node", "group")).alias("head"))
             .where("low != high")
-            .drop("low", "high")
+            .select("entry", "head")
         )
-        one = F.struct("same", "n_shingles", "bits", "group")
         if turn < STAR_TURNS:
-            # first the sets that meet most others, later any
-            order = F.xxhash64("same", F.lit(turn)) if turn else F.sum("others").over(Window.partitionBy("same"))
-            apart = apart.withColumn("order", order)
-            head = F.max(F.struct("order", *[one[c].alias(c) for c in _SET])).over(entry)
-            pairs = apart.select(one.alias("x"), head.alias("y")).select("x", F.struct(*[F.col(f"y.{c}") for c in _SET]).alias("y"))
+            pairs = (
+                members.join(heads, "entry")
+                .where("group != head.group")
+                .select(F.col("head.node").alias("a"), F.col("node").alias("b"))
+                .distinct()
+                .join(sketches.select(F.col("node").alias("a"), F.struct("n_shingles", "bits").alias("x")), "a")
+                .join(sketches.select(F.col("node").alias("b"), F.struct("n_shingles", "bits").alias("y")), "b")
+                .where(_may_be_similar("x", "y", percent))
+            )
         else:
-            apart = save(apart, "apart")
-            pairs = apart.select("entry", one.alias("x")).join(apart.select("entry", one.alias("y")), "entry").where(
-                "x.same < y.same"
+            apart = save(members.join(heads, "entry").join(sketches, "node"), "apart")
+            one = F.struct("node", "n_shingles", "bits", "group")
+            pairs = (
+                apart.select("entry", one.alias("x"))
+                .join(apart.select("entry", one.alias("y")), "entry")
+                .where("x.node < y.node AND x.group != y.group")
+                .where(_may_be_similar("x", "y", percent))
+                .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+                .distinct()
             )
-        close = pairs.where((F.col("x.group") != F.col("y.group")) & _may_be_similar("x", "y", percent))
-        tried = save(
-            close.select(F.col("y.same").alias("a"), F.col("x.same").alias("b"))
-            .distinct()
-            .join(nodes.select(F.col("same").alias("a"), F.col("node").alias("doc_a")), "a")
-            .join(nodes.select(F.col("same").alias("b"), F.col("node").alias("doc_b")), "b")
-            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")),
-            f"pairs-{turn}",
-        )
+        tried = save(pairs.select("a", "b"), f"pairs-{turn}")
         links = links.union(save(_verified(rows, tried, shingle_words, percent), f"links-{turn}"))
         if turn < STAR_TURNS:
-            joined = nodes.join(connected_components(links), "node", "left")
-            groups = save(joined.withColumn("group", F.coalesce("component", "node")), f"groups-{turn}")
-    repeated_keys = found.where("same IS NOT NULL").join(nodes, "same").where("doc != node").select(
+            joined = nodes.select("node").join(connected_components(links), "node", "left")
+            group = F.coalesce("component", "node").alias("group")
+            groups = save(joined.select("node", group, F.xxhash64("node", F.lit(turn)).alias("order")), f"groups-{turn}")
+    repeated_keys = found.where("same IS NOT NULL").join(nodes.select("same", "node"), "same").where("doc != node").select(
         F.col("node").alias("a"), F.col("doc").alias("b")
     )
     groups = connected_components(links.union(repeated_keys))
