@@ -10,7 +10,7 @@ chance. Pairs that meet are then compared in full.
 Documents with equal sets are one node. In a few turns, every set is compared with one of the sets
 under each of its entries, which joins large groups by few comparisons. Only sets that meet and are
 still in different groups are then compared in pairs. A bitmap of each set rules out most pairs that
-aren't similar before any text is read.
+aren't similar before any text is read; for large sets, counts of their shingles in a few cells do.
 
 Words are runs without white space, with A-Z as a-z. A text with fewer words than a shingle is one
 shingle; NULL and texts without words have no shingles and link with nothing. Rows with a NULL key are left
@@ -39,7 +39,9 @@ MAX_BROADCAST_PAIRS = 500_000
 
 STAR_TURNS = 2
 
-ENTRIES_AT_ONCE = 2_000_000
+ENTRIES_AT_ONCE = 500_000
+TEXTS_AT_ONCE = 500
+LARGE_SET = 800
 
 _CHANCE_COST = 100.0
 # an entry's tag within its bucket and the set's reference share 64 bits
@@ -48,7 +50,7 @@ _TAG_BITS, _REF_BITS = 28, 36
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -151,6 +153,30 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype("u1")).view("i8")
 
 
+def cell_counts(shingles: np.ndarray) -> np.ndarray | None:
+    """Numbers of shingles in 512 cells, for sets so large that parities say little; else None.
+
+    Two sets differ in at least as many shingles as their counts differ by in total.
+    """
+    if len(shingles) < LARGE_SET:
+        return None
+    return np.bincount((shingles % np.uint64(512)).astype("i8"), minlength=512).astype("i4")
+
+
+def _without_distant(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) but for large sets whose cell counts show that they aren't similar enough."""
+    large = nodes.where("cells IS NOT NULL")
+    x = large.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("cells").alias("cells_a"))
+    y = large.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("cells").alias("cells_b"))
+    differing = "aggregate(zip_with(cells_a, cells_b, (p, q) -> abs(p - q)), 0L, (total, d) -> total + d)"
+    similar = f"{100 + percent} * {differing} <= {100 - percent} * (n_a + n_b)"
+    return (
+        pairs.select("a", "b").join(x, "a", "left").join(y, "b", "left")
+        .where(f"cells_a IS NULL OR cells_b IS NULL OR {similar}")
+        .select("a", "b")
+    )
+
+
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
     """False only for sets that are certainly not similar enough."""
     differing = " + ".join(f"bit_count({x}.bits[{k}] ^ {y}.bits[{k}])" for k in range(8))
@@ -213,10 +239,11 @@ def _batch(schema: pa.Schema, size: int, **columns: list | np.ndarray) -> pa.Rec
 
 
 _BITS = pa.list_(pa.int64())
-_DOC = [("doc", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.int64()), ("bits", _BITS)]
+_DOC = [("doc", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.int64()), ("bits", _BITS),
+        ("cells", pa.list_(pa.int32()))]
 _DEALT = pa.schema([("deal", pa.int64()), ("bucket", pa.int64()), ("met", pa.bool_()), ("packed", pa.binary()), *_DOC])
 _FOUND = pa.schema([*_DOC, ("entry", pa.int64()), ("ref", pa.int64())])
-_DOC_TYPES = "doc bigint, n_shingles bigint, same bigint, bits array<bigint>"
+_DOC_TYPES = "doc bigint, n_shingles bigint, same bigint, bits array<bigint>, cells array<int>"
 
 
 def _deal(entries: np.ndarray, refs: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -256,7 +283,7 @@ def _meeting(bucket: int, packed: list[bytes], met: bool) -> pa.RecordBatch:
 
 
 def _index(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows of documents (``doc``, ``n_shingles``, ``same``, ``bits``) and of index entries that several sets
+    """Rows of documents (``doc``, ``n_shingles``, ``same``, ``bits``, ``cells``) and of index entries that several sets
     have (``entry``, ``ref``: the low bits of ``same``).
 
     Entries and references are shortened to 64 bits together. Where shortened ones agree by chance, a few
@@ -266,12 +293,12 @@ def _index(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, seen, entries, refs, held = SegmentIndex(percent), set(), [], [], 0
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             docs = []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
                 shingles = shingle_set(text, size)
                 same = xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
-                docs.append((doc, len(shingles), same, parity_bits(shingles)))
+                docs.append((doc, len(shingles), same, parity_bits(shingles), cell_counts(shingles)))
                 if same is None or same in seen:
                     continue
                 seen.add(same)
@@ -282,9 +309,9 @@ def _index(rows: DataFrame, size: int, percent: int) -> DataFrame:
                     yield _deal(np.concatenate(entries), np.concatenate(refs), buckets)
                     seen, entries, refs, held = set(), [], [], 0
             if docs:
-                doc, n, same, bits = map(list, zip(*docs))
+                doc, n, same, bits, cells = map(list, zip(*docs))
                 deal = [d % buckets for d in doc]
-                yield _batch(_DEALT, len(docs), deal=deal, doc=doc, n_shingles=n, same=same, bits=bits)
+                yield _batch(_DEALT, len(docs), deal=deal, doc=doc, n_shingles=n, same=same, bits=bits, cells=cells)
         if held:
             yield _deal(np.concatenate(entries), np.concatenate(refs), buckets)
 
@@ -333,7 +360,7 @@ def group_similar(
     nodes = save(
         found.where("same IS NOT NULL")
         .groupBy("same", "n_shingles")
-        .agg(F.min("doc").alias("node"), F.first("bits").alias("bits")),
+        .agg(F.min("doc").alias("node"), F.first("bits").alias("bits"), F.first("cells").alias("cells")),
         "nodes",
     )
     refs = nodes.select("node", F.col("same").bitwiseAND(F.lit(2**_REF_BITS - 1)).alias("ref"))
@@ -374,7 +401,7 @@ def group_similar(
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
                 .distinct()
             )
-        tried = save(pairs.select("a", "b"), f"pairs-{turn}")
+        tried = save(_without_distant(pairs, nodes, percent), f"pairs-{turn}")
         links = links.union(save(_verified(rows, tried, shingle_words, percent), f"links-{turn}"))
         if turn < STAR_TURNS:
             joined = nodes.select("node").join(connected_components(links), "node", "left")

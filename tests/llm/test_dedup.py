@@ -34,10 +34,10 @@ def test_similar_documents_are_grouped(spark, odd_docs):
     draw = random.Random(5)
     texts = _texts(odd_docs)
     for base in range(100, 400, 20):
-        words = [f"w{draw.randint(0, 5000)}" for _ in range(draw.choice([6, 15, 40, 120]))]
+        words = [f"w{draw.randint(0, 5000)}" for _ in range(draw.choice([6, 15, 40, 120, 1500]))]
         for copy in range(6):
             changed = list(words)
-            for _ in range(copy // 2):
+            for _ in range(copy // 2 * max(1, len(words) // 100)):
                 changed[draw.randrange(len(words))] = "other"
             texts[base + copy] = " ".join(changed)
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
