@@ -1,11 +1,11 @@
 """Pack tokenized documents into as few fixed-length sequences as possible.
 
 How many pieces there are of each length is a small table however large the corpus, so the packing is
-planned on it alone. A sequence is built around the longest piece left. A branch-and-bound search
-looks for the lengths that complete it with the least waste, starting from the best-fit filling; a
-filling of which a piece could give way to a longer one is dominated and never kept. The filling is
-then used for as many sequences as the counts allow. Spark numbers the pieces of each length and
-gives every number its place in the plan.
+planned on it alone. A sequence is built around the longest piece left. The lengths that complete it
+with the least waste are found exactly: a table tells which sums the shorter lengths can reach, so the
+search, longest piece first, enters only branches that lead to the best filling. The filling is then
+used for as many sequences as the counts allow. Of several such plans the shortest is taken. Spark
+numbers the pieces of each length and gives every number its place in the plan.
 
 NULL texts count as empty, which leaves only the end token. Pieces of rows with equal keys are packed
 like any others.
@@ -14,7 +14,6 @@ like any others.
 from __future__ import annotations
 
 import os
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +28,6 @@ from dqimpact.session import new_output_dir
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-SEARCH_STEPS = 2_000
 
 Filling = tuple[int, ...]
 
@@ -94,44 +92,41 @@ def tokenize(
     return rows.mapInPandas(run, f"`{key}` {kind}, piece int, start bigint, length bigint, ids binary")
 
 
-def complete(left: Counter[int], room: int, steps: int = SEARCH_STEPS) -> Filling:
-    """Lengths from ``left`` that fill ``room`` with the least waste, longer pieces first."""
-    lengths = sorted(n for n, count in left.items() if count > 0 and n <= room)
-    if not lengths:
-        return ()
-    shortest = lengths[0]
-    best: list = [room + 1, ()]
-
-    def search(chosen: list[int], room: int, longest: int) -> bool:
-        """True once nothing is wasted or the steps are used up."""
-        nonlocal steps
-        steps -= 1
-        if room < best[0]:
-            best[:] = room, tuple(chosen)
-        if room == 0 or steps <= 0:
-            return True
-        for n in reversed(lengths[: bisect_right(lengths, min(room, longest))]):
-            if chosen.count(n) == left[n]:
-                continue
-            if room - n < shortest and room - n >= best[0]:
-                return False  # shorter pieces alone in this place waste more
-            chosen.append(n)
-            if search(chosen, room - n, n):
-                return True
-            chosen.pop()
-        return False
-
-    search([], room, room)
-    return best[1]
+def complete(left: Counter[int], room: int, spare: int = 0) -> Filling:
+    """Lengths from ``left`` that fill ``room`` with the least waste, longer pieces first.
 
-
-def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[Filling, int]]:
-    """Fillings, longest piece first, and how many sequences get each."""
+    With ``spare``, longer pieces may waste up to so many tokens more, which saves short pieces.
+    """
+    lengths = sorted(n for n, count in left.items() if count > 0 and 0 < n <= room)
+    within = (1 << (room + 1)) - 1
+    sums = [1]  # bit s of number k: some of the k shortest lengths add up to s
+    for n in lengths:
+        reached, copies, step = sums[-1], min(left[n], room // n), 1
+        while copies:
+            step = min(step, copies)
+            reached |= (reached << (step * n)) & within
+            copies -= step
+            step *= 2
+        sums.append(reached)
+    filling: list[int] = []
+    rest = sums.pop().bit_length() - 1
+    while rest and lengths:
+        n, shorter = lengths.pop(), sums.pop()
+        for copies in range(min(left[n], rest // n), -1, -1):
+            after = rest - copies * n
+            if (shorter & ((1 << (after + 1)) - 1)) >> max(after - spare, 0):
+                break
+        filling += [n] * copies
+        rest = after
+    return tuple(filling)
+
+
+def _plan(counts: dict[int, int], capacity: int, spare: int) -> list[tuple[Filling, int]]:
     left, plan = Counter(counts), []
     for longest in sorted(counts, reverse=True):
         while left[longest] > 0:
             left[longest] -= 1
-            filling = (longest, *complete(left, capacity - longest))
+            filling = (longest, *complete(left, capacity - longest, spare))
             left[longest] += 1
             copies = min(left[n] // used for n, used in Counter(filling).items())
             for n in filling:
@@ -140,6 +135,16 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> l
     return plan
 
 
+def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[Filling, int]]:
+    """Fillings, longest piece first, and how many sequences get each.
+
+    Filling each sequence as well as possible can use up short pieces that later ones need. So plans
+    that spare them are made, too, and the one with the fewest sequences is taken.
+    """
+    plans = (_plan(counts, capacity, spare) for spare in (0, capacity // 128, capacity // 32, capacity // 8))
+    return min(plans, key=lambda plan: sum(copies for _, copies in plan))
+
+
 def _places(plan: list[tuple[Filling, int]]) -> np.ndarray:
     """Rows of (length, first number, sequence of that number, offset), sorted."""
     used: Counter[int] = Counter()

@@ -64,6 +64,28 @@ def test_plan_uses_all_pieces_with_little_waste():
     assert sum(copies for _, copies in plan) <= sum(n * k for n, k in lengths.items()) // 1024 + 2
 
 
+def test_two_short_pieces_fill_a_room_better_than_one_longer():
+    lengths = {400: 2, 399: 2, 398: 2, 397: 2, 312: 16}
+    assert sum(copies for _, copies in packing.plan_sequences(lengths)) == 8
+
+
+def test_no_filling_wastes_less():
+    draw = random.Random(5)
+    for _ in range(200):
+        left = Counter(draw.choices(range(3, 60), k=9))
+        room = draw.randrange(1, 150)
+        sums = {0}
+        for n in left.elements():
+            sums |= {s + n for s in sums if s + n <= room}
+        filling = packing.complete(left, room)
+        assert sum(filling) == max(sums) and not Counter(filling) - left
+
+
+def test_short_pieces_are_spared_for_later_sequences():
+    lengths = Counter(random.Random(1).choices(range(200, 500), k=20_000))
+    assert sum(copies for _, copies in packing.plan_sequences(lengths)) < 7200
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/\r\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "u", ""), (5, "u", "\r\n\r\n")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
