@@ -194,22 +194,29 @@ def _interpolated(p: float) -> tuple[Column, Column]:
     return holds, q
 
 
-def iqr_outliers(vc: DataFrame, k: float = 1.5) -> DataFrame:
-    """Interpolated quartiles, Tukey fences and cells strictly outside, per dataset and feature.
+def quartiles(vd: DataFrame) -> DataFrame:
+    """``q``, the array of both interpolated quartiles, per dataset and feature.
 
-    Quartiles interpolate at ``(n-1)p`` like NumPy and Spark's ``percentile``. They are read
-    from the running counts of each feature's distinct values (a scan over range partitions)
-    and picked by a grouped ``max`` with partial aggregation, so no task holds all distinct
-    values of one feature. When q3 = q1 every other value is outside.
+    ``vd`` has each distinct ``value`` of a feature once, with its count ``cnt``. Quartiles
+    interpolate at ``(n-1)p`` like NumPy and Spark's ``percentile``. They are read from the running
+    counts of each feature's distinct values (a scan over range partitions) and picked by a grouped
+    ``max`` with partial aggregation, so no task holds all distinct values of one feature.
     """
-    vd = vc.groupBy("dataset_id", "position", "value").agg(F.sum("cnt").alias("cnt"))
     ranked = running_sums(vd, ["dataset_id", "position"], "value", {"cnt": "upto"},
                           keep=["cnt"], totals={"cnt": "n"})
     (h1, q1), (h3, q3) = _interpolated(0.25), _interpolated(0.75)
-    q = ranked.groupBy("dataset_id", "position").agg(
+    return ranked.groupBy("dataset_id", "position").agg(
         F.array(F.max(F.when(h1, q1)), F.max(F.when(h3, q3))).alias("q")
     )
-    fences = q.select(
+
+
+def iqr_outliers(vc: DataFrame, k: float = 1.5) -> DataFrame:
+    """Interpolated quartiles, Tukey fences and cells strictly outside, per dataset and feature.
+
+    When q3 = q1 every other value is outside.
+    """
+    vd = vc.groupBy("dataset_id", "position", "value").agg(F.sum("cnt").alias("cnt"))
+    fences = quartiles(vd).select(
         "dataset_id",
         "position",
         F.col("q")[0].alias("q1"),

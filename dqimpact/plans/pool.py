@@ -206,7 +206,9 @@ def feature_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n, min, max, mean, sd and quartiles of every feature of every usable dataset (all rows)."""
     p = prepare_pool(spark, tables_dir)
     cells = prepare.to_cells(prepare.valid_rows(p.rows, p.checks).select("dataset_id", "row_id", "features"))
-    s = summarize.summary_stats(cells, ["dataset_id", "position"], "value")
+    keys = ["dataset_id", "position"]
+    counts = cells.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("cnt"))
+    s = summarize.summary_stats(cells, keys, "value", quartiles=quality.quartiles(counts))
     return quality.with_feature_name(s, p.names).select(
         "dataset_id", "position", "feature", "n", "min", "max", "mean", "sd", "q25", "q75"
     )

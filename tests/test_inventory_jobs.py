@@ -31,6 +31,11 @@ def test_inventory_job_matches_sql_on_dirty_tables(spark, odd, name, job, sql, k
     assert_same(job(spark, odd), sql, odd, key, rel=1e-9, abs_=1e-12)
 
 
+def test_feature_quartiles_do_not_gather_a_feature_in_one_task(spark, odd):
+    plan = pool.feature_summary_stats(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "stddev_samp(" in plan and "percentile(" not in plan
+
+
 def test_approx_distinct_vectors_within_five_percent(spark, odd):
     got = pool.approx_distinct_vectors(spark, odd).toPandas().set_index("dataset_id")
     want = duckdb_frame(
