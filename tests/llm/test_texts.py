@@ -118,6 +118,19 @@ def test_fingerprints(spark, odd_docs):
     assert got[8]["sketch"] == got[10]["sketch"]
 
 
+def test_short_near_copies_are_told_by_their_fingerprints(spark):
+    draw, rows = random.Random(6), []
+    for _ in range(200):
+        words = [f"w{draw.randrange(10_000)}" for _ in range(draw.randrange(15, 44))]
+        shared, size = len(words) - 6, len(words) - 4  # five-word shingles, two of them changed
+        rows.append((" ".join(words), " ".join([*words[:-2], "new", "end"]), shared / (size + 2)))
+    table = spark.createDataFrame(rows, "a string, b string, exact double")
+    sketched = fingerprints.with_sketch(fingerprints.with_sketch(table, "a", "sa"), "b", "sb")
+    got = sketched.select("exact", fingerprints.resemblance("sa", "sb").alias("near")).collect()
+    assert sum(abs(r["near"] - r["exact"]) for r in got) / len(got) < 0.15
+    assert sum(r["near"] == 0 for r in got) <= 2
+
+
 def test_toxicity_is_learned_and_found(spark):
     draw = random.Random(4)
     words = [f"{a}{b}" for a in ("ba", "do", "ki", "lu", "me") for b in ("na", "po", "ri", "su", "ta")]
