@@ -11,12 +11,15 @@ from dqimpact.llm import (
     byte_pair,
     fingerprints,
     line_dedup,
+    merkle,
     packing,
     quality_rules,
     repeated_passages,
     shingle_join,
+    token_alignment,
     token_counts,
     toxicity,
+    vector_links,
     warc,
 )
 from dqimpact.llm.shipping import ship_package
@@ -140,3 +143,33 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_passages.remove_repeats(_documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents with a tree for each language, and a check of every document's proof.
+
+    To show that the check notices changes, about one document in seven is checked with a wrong ``n_chars``.
+    """
+    docs, n_chars = _documents(spark, tables_dir), F.col("n_chars").cast("bigint")
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    leaf = lambda size: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), size, F.col("text"))
+    rows = docs.select("doc_id", "lang", leaf(n_chars).alias("leaf"), F.when(tampered, leaf(n_chars + 1)).alias("seen"))
+    return merkle.prove_rows(rows, "leaf", "lang", "doc_id", keep=("seen",)).select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(merkle.proof_text(), 256).alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("seen", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def group_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    ship_package(spark)
+    return vector_links.link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.95)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how common these pairs are."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    return token_alignment.align_tokens(docs, *token_alignment.default_files()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
