@@ -21,13 +21,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dqimpact.llm.byte_level import SPLIT_PATTERN
 from dqimpact.llm.text_pieces import MAX_REMEMBERED, PieceTokens
 
-# The pattern that cuts a text into the words within which byte pairs are merged.
-SPLIT_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Tokens and ranks of a rank file: a base64 token and its rank on each line."""
@@ -111,7 +107,9 @@ class BytePairCodec:
         if len(self._words) > MAX_REMEMBERED:
             self._words.clear()
         words = list({word for found in cut for word in found} - self._words.keys())
-        for word, ids in zip(words, replay_merges([w.encode() for w in words], self._ranks)):
+        merged = [w for w in words if w.encode() not in self._ranks]
+        self._words.update((w, struct.pack("<I", self._ranks[w.encode()])) for w in {*words}.difference(merged))
+        for word, ids in zip(merged, replay_merges([w.encode() for w in merged], self._ranks)):
             self._words[word] = struct.pack(f"<{len(ids)}I", *ids)
         ids_of = self._words.__getitem__
         return (b"".join(map(ids_of, found)) for found in cut)
@@ -120,6 +118,11 @@ class BytePairCodec:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         return self._pieces.encode(texts)
 
+    def forget(self) -> None:
+        """Free the memory of remembered words."""
+        self._words.clear()
+        self._pieces.forget()
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -136,6 +139,7 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
         codec = _codec(rank_file)
         for batch in batches:
             yield pd.DataFrame({key: batch[key], "token_ids": codec.encode(batch["_text"].tolist())})
+        codec.forget()
 
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     kind = rows.schema[key].dataType.simpleString()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 1 / 2  # with fewer hashes, texts of a few dozen words are compared mostly by chance
 
-_SPACES = "' \\t\\n\\u000B\\f\\r'"
+_SPACES = "' \\t\\n\\u000B\\u000C\\r'"
 _HASH_BITS = 48
 
 

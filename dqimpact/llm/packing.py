@@ -16,14 +16,13 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqimpact.llm.text_pieces import PieceTokens, runs
+from dqimpact.llm.byte_level import load_encoding
 from dqimpact.session import new_output_dir
 
 SEQUENCE_TOKENS = 1024
@@ -32,34 +31,6 @@ END_TOKEN = 2
 Filling = tuple[int, ...]
 
 
-@lru_cache(maxsize=2)
-def _tokens(tokenizer_file: str) -> PieceTokens:
-    from tokenizers import Tokenizer
-
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    # a byte-level vocabulary writes each byte as one character
-    vocabulary = tokenizer.get_vocab()
-    n_bytes = np.zeros(max(vocabulary.values()) + 1, "i8")
-    for token, number in vocabulary.items():
-        n_bytes[number] = len(token)
-
-    def encode_all(pieces: list[str]) -> Iterator[bytes]:
-        """Encodes many pieces as one text and cuts its ids where the pieces end."""
-        for run in runs(pieces):
-            (found,) = tokenizer.encode_batch_fast(["".join(run)], add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            ends = np.cumsum([len(piece.encode()) for piece in run])
-            reached = np.cumsum(n_bytes[ids])
-            cuts = np.searchsorted(reached, ends)
-            if reached[-1] != ends[-1] or (reached[cuts] != ends).any():
-                raise ValueError("the tokens do not spell the text; is this a byte-level tokenizer?")
-            data, after = ids.tobytes(), (4 * (cuts + 1)).tolist()
-            yield from (data[a:b] for a, b in zip([0, *after], after))
-
-    return PieceTokens(encode_all)
-
-
 def tokenize(
     docs: DataFrame,
     tokenizer_file: str,
@@ -75,11 +46,12 @@ def tokenize(
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, end = _tokens(tokenizer_file), np.array([end_token], "<u4").tobytes()
+        encoding, end = load_encoding(tokenizer_file), np.array([end_token], "<u4")
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch[key], tokens.encode(batch["_text"].tolist())):
-                ids += end
+            for doc, text in zip(batch[key], batch["_text"]):
+                numbers = encoding.encode_to_numpy(text, allowed_special="all")
+                ids = np.concatenate([numbers, end]).astype("<u4").tobytes()
                 size = len(ids) // 4
                 cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
                 rows += [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-SPACE_CHARS = "' \\t\\n\\u000B\\f\\r'"
+SPACE_CHARS = "' \\t\\n\\u000B\\u000C\\r'"
 SPACE_CLASS = r"[\\x20\\x09-\\x0D]"
 
 # Frequent function words of English, German, French and Spanish.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -99,9 +100,13 @@ def _common(a: bytes, b: bytes) -> int:
     return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
 
 
-def repeat_extents(right: list[bytes], left: list[bytes], min_bytes: int) -> tuple[list[int], list[int]]:
+def repeat_extents(
+    right: list[bytes], left: list[bytes], min_bytes: int, order: list[int] | None = None
+) -> tuple[list[int], list[int]]:
     """How far before and after the anchor each occurrence is repeated; 0 and 0 if too short.
 
+    With ``order``, only repeats of occurrences with a smaller number count.
+
     ``right`` is sorted. ``left`` has the bytes before the anchor in reverse. The intervals of occurrences
     with a common string to the right close from the longest string to the shortest. An occurrence is
     looked at in each of them until no other shares more to its left, or too little is left to share.
@@ -115,15 +120,20 @@ def repeat_extents(right: list[bytes], left: list[bytes], min_bytes: int) -> tup
     shared = [0, *map(_common, left, left[1:]), 0]
     most = [max(shared[k], shared[k + 1]) for k in rank]
 
+    def nearest(ranks: list[int], n: int) -> Iterator[int]:
+        """The ranks on both sides of an occurrence that share most to its left."""
+        k = bisect_left(ranks, rank[n])
+        for side in (range(k - 1, -1, -1), range(k + 1, len(ranks))):
+            yield from islice((ranks[i] for i in side if order is None or order[lefts[ranks[i]]] < order[n]), 1)
+
     def close(common: int, ranks: list[int], open_: list[int]) -> list[int]:
         """Extend the open occurrences of an interval; returns those that may extend further."""
         still = []
         for n in open_:
             if common + most[n] < min_bytes:
                 continue
-            k = bisect_left(ranks, rank[n])
-            near = max(_common(left[rank[n]], left[r]) for r in ranks[max(k - 1, 0) : k + 2] if r != rank[n])
-            if near + common >= min_bytes:
+            near = max((_common(left[rank[n]], left[r]) for r in nearest(ranks, n)), default=-1)
+            if near >= 0 and near + common >= min_bytes:
                 before[n], after[n] = max(before[n], near), max(after[n], common)
             if near < most[n]:
                 still.append(n)
@@ -175,24 +185,34 @@ def _surroundings(docs: DataFrame, wanted: np.ndarray | None, min_bytes: int) ->
 
 
 def _extents(surroundings: DataFrame, min_bytes: int) -> DataFrame:
-    """``around`` with ``before`` and ``after``, from all that share the anchor and the ``block``."""
+    """``around`` with ``before`` and ``after``, from all that share the anchor and the ``block``.
+
+    Where there are ``first_doc`` and ``first_at``, only repeats of what comes first there count.
+    """
+    ordered_by = [c for c in ("first_doc", "first_at") if c in surroundings.columns]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, rows = None, []
 
         def finish() -> pd.DataFrame:
-            names = [r[0] for r in rows]
-            before, after = repeat_extents([r[1] for r in rows], [r[2] for r in rows], min_bytes)
+            names, order = [r[0] for r in rows], None
+            if ordered_by:
+                order = [0] * len(rows)
+                for k, n in enumerate(sorted(range(len(rows)), key=lambda n: rows[n][3:])):
+                    order[n] = k
+            before, after = repeat_extents([r[1] for r in rows], [r[2] for r in rows], min_bytes, order)
             return pd.DataFrame({"around": names, "before": before, "after": after}).astype("i8")
 
         for batch in batches:
-            for *key, around, right, left in zip(*[batch[c] for c in ("anchor", "block", "around", "right", "left")]):
+            columns = [batch[c] for c in ("anchor", "block", "around", "right", "left", *ordered_by)]
+            for anchor, block, around, *rest in zip(*columns):
+                key = anchor, block
                 if key != group:
                     if len(rows) > 1:
                         yield finish()
                     group, rows = key, []
                 if not rows or rows[-1][0] != around:
-                    rows.append((around, right, left))
+                    rows.append((around, *rest))
         if len(rows) > 1:
             yield finish()
 
@@ -200,10 +220,13 @@ def _extents(surroundings: DataFrame, min_bytes: int) -> DataFrame:
     return ordered.mapInPandas(run, "around bigint, before bigint, after bigint")
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_id", text: str = "text", first_stays: bool = False
+) -> DataFrame:
     """``doc``, ``start`` and ``end`` of byte ranges that lie in a repeated string.
 
-    The ranges of a document may overlap. Together they cover exactly the repeated strings.
+    The ranges of a document may overlap. Together they cover exactly the repeated strings. With
+    ``first_stays``, those that also start in a document with a smaller key, or earlier in the same one.
     """
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "repeats")
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text")).where("doc IS NOT NULL")
@@ -223,7 +246,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_id
     rows.mapInPandas(anchors, schema).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
 
-    kinds = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
+    kinds = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
+    kinds = kinds.withColumn("doc", F.col("first.doc"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     kinds.join(several, "anchor", "left").where("n > 1 OR kinds > 1").write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
@@ -235,6 +259,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_id
     else:
         needs = compared.groupBy("doc").agg(F.sort_array(F.collect_set("around")).alias("need"))
         sent = _surroundings(rows.join(needs, "doc"), None, min_bytes)
+    if first_stays:
+        firsts = compared.select("around", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))
+        sent = sent.join(firsts, "around")
     # the surroundings of a very common anchor are compared block with block
     hot = compared.where(F.col("kinds") > GROUP_ROWS).select("anchor", F.ceil(F.col("kinds") / GROUP_ROWS).alias("blocks"))
     own = F.pmod(F.xxhash64("around"), F.col("blocks"))
@@ -246,16 +273,26 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_id
         "block", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("bigint"))))
     )
     extents = _extents(dealt, min_bytes).where("after > 0")
-    whole = kinds.where("n > 1").select("around", F.lit(min_bytes).alias("before"), F.lit(min_bytes).alias("after"))
-    reach = extents.union(whole).groupBy("around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    extents = extents.groupBy("around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    reach = kinds.select("around", "n", "first").join(extents, "around", "left")
+    whole = F.col("n") > 1
+    if first_stays:
+        whole &= F.struct("doc", "at") != F.col("first")
+    before, after = (F.when(whole, min_bytes).otherwise(F.col(side)) for side in ("before", "after"))
+    met = found.join(reach, "around").withColumns({"before": before, "after": after}).where("after > 0")
     start = F.greatest(F.col("at") - F.least("before", F.lit(min_bytes - ANCHOR_BYTES)), F.lit(0))
     end = F.least(F.col("at") + F.col("after"), F.col("size"))
-    ranges = found.join(reach, "around").select("doc", start.alias("start"), end.alias("end"))
+    ranges = met.select("doc", start.alias("start"), end.alias("end"))
     return ranges.where(F.col("end") - F.col("start") >= min_bytes)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``kept`` (the bytes left), ``n_bytes`` before, ``n_removed`` and ``n_spans``."""
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_id", text: str = "text", first_stays: bool = False
+) -> DataFrame:
+    """``docs`` with ``kept`` (the bytes left), ``n_bytes`` before, ``n_removed`` and ``n_spans``.
+
+    With ``first_stays``, a repeated string is left where it occurs first.
+    """
 
     def compute(texts: list, all_ranges: list) -> list[list]:
         out = []
@@ -273,7 +310,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, key: str = "doc_
         return [*map(list, zip(*out))] or [[]] * 4
 
     ranges = (
-        find_repeats(docs, min_bytes, key, text)
+        find_repeats(docs, min_bytes, key, text, first_stays)
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
     )

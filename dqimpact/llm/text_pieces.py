@@ -14,30 +14,26 @@ _BREAK = re.compile(r"(?= \S)")
 _LOOSE = re.compile(r" (?:\s|\Z)")
 
 MAX_REMEMBERED = 300_000
+MAX_REMEMBERED_CHARS = 3_000_000
 CHARS_AT_ONCE = 2_000_000
-RUN_PIECES = 1_000
-
-
-def runs(pieces: list[str]) -> Iterator[list[str]]:
-    """The pieces in order, in runs that give the same tokens when they are joined to one text."""
-    start = 0
-    for end in range(1, len(pieces) + 1):
-        if end == len(pieces) or end - start == RUN_PIECES or not _BREAK.match(pieces[end]):
-            yield pieces[start:end]
-            start = end
 
 
 class PieceTokens:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
     ``encode_all`` gets distinct stretches of text and returns the ids of each as such bytes. At most
-    ``MAX_REMEMBERED`` stretches, beside those of the current batch, are kept in memory.
+    ``MAX_REMEMBERED`` stretches with ``MAX_REMEMBERED_CHARS`` characters, beside those of the current batch,
+    are kept in memory. A task that is done should ``forget`` them, for its process may serve other tasks.
     """
 
     def __init__(self, encode_all: Callable[[list[str]], Iterable[bytes]]):
         self._encode_all = encode_all
+        self.forget()
+
+    def forget(self) -> None:
         self._after_space: dict[str, bytes] = {}
         self._other: dict[str, bytes] = {"": b""}
+        self._chars = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Texts are cut a few at a time, to hold few stretches at once."""
@@ -50,9 +46,8 @@ class PieceTokens:
         return found
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
-        if len(self._after_space) + len(self._other) > MAX_REMEMBERED:
-            self._after_space.clear()
-            self._other = {"": b""}
+        if len(self._after_space) + len(self._other) > MAX_REMEMBERED or self._chars > MAX_REMEMBERED_CHARS:
+            self.forget()
         plain, loose = [], {}
         for n, text in enumerate(texts):
             if _LOOSE.search(text):
@@ -63,6 +58,7 @@ class PieceTokens:
         spaced = {w for words in plain if words for w in words[1:]} - self._after_space.keys()
         first = {words[0] for words in plain if words}.union(*loose.values()) - self._other.keys()
         new = [*spaced], [*first]
+        self._chars += sum(map(len, new[0])) + sum(map(len, new[1]))
         ids = iter(self._encode_all([" " + w for w in new[0]] + new[1]))
         self._after_space.update(zip(new[0], ids))
         self._other.update(zip(new[1], ids))

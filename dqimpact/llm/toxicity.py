@@ -98,7 +98,8 @@ def _word_counts(training: DataFrame) -> DataFrame:
             for text, toxic in zip(batch["_text"], batch["toxic"]):
                 counts[toxic].update(set(_WORD.findall(text.lower())))
             words = [*(counts[0].keys() | counts[1].keys())]
-            yield pd.DataFrame({"word": words, **{f"n{k}": [c[w] for w in words] for k, c in counts.items()}})
+            if words:  # there are none in a batch of empty texts
+                yield pd.DataFrame({"word": words, **{f"n{k}": [c[w] for w in words] for k, c in counts.items()}})
 
     parts = training.mapInPandas(run, "word string, n0 bigint, n1 bigint")
     return parts.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))

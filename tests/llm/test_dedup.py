@@ -100,3 +100,22 @@ def test_cuckoo_filter_forgets_what_is_removed():
     assert held.contains(hashes).all() and not held.full
     held.remove(hashes[:3000])
     assert held.contains(hashes[3000:]).all() and held.contains(hashes[:3000]).mean() < 0.01
+
+
+def test_repeated_strings_stay_where_they_occur_first(spark, odd_docs):
+    texts, size = _texts(odd_docs), 60
+    texts[8], texts[9], texts[10] = texts[8][:3000], texts[9][-2500:], texts[10][500:3100]
+    texts |= {30: texts[8][100:190], 0: texts[8][700:800], 31: "unique start " + texts[8][50:700] + " and " + texts[8][650:900]}
+    data = {key: text.encode() for key, text in texts.items()}
+    first = {}
+    for key in sorted(data):
+        for k in range(len(data[key]) - size + 1):
+            first.setdefault(data[key][k : k + size], (key, k))
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r["kept"] for r in repeated_passages.remove_repeats(docs, size, first_stays=True).collect()}
+    for key, d in data.items():
+        covered = bytearray(len(d))
+        for k in range(len(d) - size + 1):
+            if first[d[k : k + size]] != (key, k):
+                covered[k : k + size] = b"\1" * size
+        assert got[key] == bytes(c for c, gone in zip(d, covered) if not gone), key

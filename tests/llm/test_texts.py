@@ -156,3 +156,31 @@ def test_maximal_segments():
     found = toxicity.maximal_segments([(0, 4.0), (2, 3.0), (30, 5.0), (31, 1.0)], -1.0)
     assert found == [(0, 2, pytest.approx(6.0)), (30, 31, pytest.approx(6.0))]
     assert toxicity.maximal_segments([], -1.0) == []
+
+
+def test_only_white_space_is_trimmed(spark):
+    texts = ["for x y for x y", "f one two f", "\fone two\f", "\x0bof\nf\n off \nf", "f", "\f"]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in quality_rules.measure_texts(table).collect()}
+    for key, text in enumerate(texts):
+        words = text.split()
+        windows = Counter(zip(words, words[1:], words[2:]))
+        inside = {k + n for k, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for n in range(3)}
+        lines = [line for line in text.split("\n") if line.split()]
+        assert (got[key]["n_words"], got[key]["n_repeat_words"], got[key]["n_dup_lines"]) == (
+            len(words), len(inside), len(lines) - len({*lines}))
+    pairs = spark.createDataFrame([("f a b c d f", "a b c d"), ("\fa b c d e\f", "a b c d e")], "a string, b string")
+    sketched = fingerprints.with_sketch(fingerprints.with_sketch(pairs, "a", "sa"), "b", "sb")
+    assert [r[0] for r in sketched.select(fingerprints.resemblance("sa", "sb")).collect()] == [0, 1]
+
+
+def test_packed_ids_equal_the_library(odd_docs):
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer_file()
+    known = Tokenizer.from_file(path)
+    ids = defaultdict(list)
+    for row in packing.tokenize(odd_docs, path).orderBy("doc_id", "piece").collect():
+        ids[row["doc_id"]] += np.frombuffer(row["ids"], "<u4").tolist()
+    for row in odd_docs.collect():
+        assert ids[row["doc_id"]] == [*known.encode(row["text"] or "", add_special_tokens=False).ids, 2]
