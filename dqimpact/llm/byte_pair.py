@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dqimpact.llm.byte_level import SPLIT_PATTERN
 from dqimpact.llm.text_pieces import MAX_REMEMBERED, PieceTokens
+from dqimpact.llm.worker_memory import releasing
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -143,7 +144,7 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
 
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{key}` {kind}, token_ids binary")
+    return rows.mapInPandas(releasing(run), f"`{key}` {kind}, token_ids binary")
 
 
 def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame:
@@ -156,7 +157,7 @@ def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame
 
     rows = encoded.select(key, "token_ids")
     kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{key}` {kind}, token_ids binary, decoded binary")
+    return rows.mapInPandas(releasing(run), f"`{key}` {kind}, token_ids binary, decoded binary")
 
 
 def default_rank_file(name: str = "byte_bpe_50k.tiktoken") -> str:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqimpact.llm.row_columns import with_computed
+from dqimpact.llm.worker_memory import releasing
 from dqimpact.session import new_output_dir
 
 MIN_DOCS = 3
@@ -168,7 +169,7 @@ class LineStore:
                     out = out[passed]
                 yield out.astype({"doc": "int64"})
 
-        return self._rows(docs).where("doc IS NOT NULL").mapInPandas(run, "high bigint, low bigint, doc bigint")
+        return self._rows(docs).where("doc IS NOT NULL").mapInPandas(releasing(run), "high bigint, low bigint, doc bigint")
 
     def _change(self, docs: DataFrame, by: int) -> None:
         self._save(self._references(docs).withColumn("change", F.lit(by)), "references")

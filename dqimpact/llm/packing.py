@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqimpact.llm.byte_level import load_encoding
+from dqimpact.llm.worker_memory import releasing
 from dqimpact.session import new_output_dir
 
 SEQUENCE_TOKENS = 1024
@@ -61,7 +62,7 @@ def tokenize(
 
     rows = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("_text"))
     kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{key}` {kind}, piece int, start bigint, length bigint, ids binary")
+    return rows.mapInPandas(releasing(run), f"`{key}` {kind}, piece int, start bigint, length bigint, ids binary")
 
 
 def complete(left: Counter[int], room: int, spare: int = 0) -> Filling:
@@ -158,7 +159,7 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS) -
             yield batch[columns].assign(sequence_id=at[:, 2] + number - at[:, 1], offset=at[:, 3])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInPandas(run, f"{fields}, sequence_id bigint, offset bigint")
+    return numbered.mapInPandas(releasing(run), f"{fields}, sequence_id bigint, offset bigint")
 
 
 def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqimpact.llm.row_columns import with_computed
+from dqimpact.llm.worker_memory import releasing
 from dqimpact.session import new_output_dir
 
 MIN_BYTES = 400
@@ -181,7 +182,7 @@ def _surroundings(docs: DataFrame, wanted: np.ndarray | None, min_bytes: int) ->
                         rows.append((anchors[n].view("i8"), around[n].view("i8"), data[a : a + min_bytes], reversed_left))
             yield pd.DataFrame(rows, columns=["anchor", "around", "right", "left"]).astype({"anchor": "i8", "around": "i8"})
 
-    return docs.mapInPandas(run, "anchor bigint, around bigint, right binary, left binary")
+    return docs.mapInPandas(releasing(run), "anchor bigint, around bigint, right binary, left binary")
 
 
 def _extents(surroundings: DataFrame, min_bytes: int) -> DataFrame:
@@ -217,7 +218,7 @@ def _extents(surroundings: DataFrame, min_bytes: int) -> DataFrame:
             yield finish()
 
     ordered = surroundings.repartition("anchor", "block").sortWithinPartitions("anchor", "block", "right", "around")
-    return ordered.mapInPandas(run, "around bigint, before bigint, after bigint")
+    return ordered.mapInPandas(releasing(run), "around bigint, before bigint, after bigint")
 
 
 def find_repeats(
@@ -243,7 +244,7 @@ def find_repeats(
             yield pd.DataFrame(dict(zip(("doc", "at", "size", "anchor", "around"), columns)))
 
     schema = f"doc {kind}, at int, size int, anchor bigint, around bigint"
-    rows.mapInPandas(anchors, schema).write.parquet(f"{folder}/anchors")
+    rows.mapInPandas(releasing(anchors), schema).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
 
     kinds = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))

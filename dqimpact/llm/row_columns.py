@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dqimpact.llm.worker_memory import releasing
+
 _TYPES = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64(), "double": pa.float64()}
 
 
@@ -30,4 +32,4 @@ def with_computed(
     schema = rows.select(*[f"`{c}`" for c in passed]).schema
     for name, kind in new.items():
         schema = schema.add(name, kind)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)

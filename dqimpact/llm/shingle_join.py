@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqimpact.llm.components import connected_components
+from dqimpact.llm.worker_memory import releasing
 from dqimpact.session import new_output_dir
 
 SHINGLE_WORDS = 5
@@ -227,7 +228,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
                     found.append((a, int(b)))
             yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
-    return sent.mapInPandas(run, "a bigint, b bigint")
+    return sent.mapInPandas(releasing(run), "a bigint, b bigint")
 
 
 def _batch(schema: pa.Schema, size: int, **columns: list | np.ndarray) -> pa.RecordBatch:
@@ -333,9 +334,9 @@ def _index(rows: DataFrame, size: int, percent: int) -> DataFrame:
         if held:
             yield _meeting(now, held, False)
 
-    dealt = rows.mapInArrow(sets, f"deal bigint, bucket bigint, met boolean, packed binary, {_DOC_TYPES}")
+    dealt = rows.mapInArrow(releasing(sets), f"deal bigint, bucket bigint, met boolean, packed binary, {_DOC_TYPES}")
     gathered = dealt.repartition("deal").sortWithinPartitions("met", "bucket")
-    return gathered.mapInArrow(meet, f"{_DOC_TYPES}, entry bigint, ref bigint")
+    return gathered.mapInArrow(releasing(meet), f"{_DOC_TYPES}, entry bigint, ref bigint")
 
 
 def group_similar(

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from dqimpact.llm.byte_level import load_encoding
 from dqimpact.llm.pair_hash import SLOTS, PairHash, slot_of
 from dqimpact.llm.row_columns import with_computed
+from dqimpact.llm.worker_memory import releasing
 from dqimpact.session import new_output_dir
 
 BYTES_AT_ONCE = 2_000_000
@@ -185,7 +186,7 @@ def _by_task(stored: DataFrame, gather: Callable[[Iterator[np.ndarray]], Iterato
         for slot, data in gather(pairs(batches)):
             yield pa.RecordBatch.from_pydict({"slot": pa.array([slot], pa.int32()), "part": [part], "data": [data.tobytes()]})
 
-    return stored.select("_a", "_b").mapInArrow(run, "slot int, part bigint, data binary")
+    return stored.select("_a", "_b").mapInArrow(releasing(run), "slot int, part bigint, data binary")
 
 
 def _distinct(keys: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:

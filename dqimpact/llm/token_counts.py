@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dqimpact.llm.worker_memory import releasing
+
 CHUNK_CHARS = 20_000
 OVERLAP_CHARS = 200
 
@@ -92,7 +94,7 @@ def count_tokens(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
         "n_bytes", F.octet_length("_text").cast("bigint")
     )
     kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{key}` {kind}, n_bytes bigint, n_tokens bigint")
+    return rows.mapInPandas(releasing(run), f"`{key}` {kind}, n_bytes bigint, n_tokens bigint")
 
 
 def default_model_file(name: str = "piece_bpe_32k.model") -> str:

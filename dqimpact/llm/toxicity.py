@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqimpact.llm.row_columns import with_computed
+from dqimpact.llm.worker_memory import releasing
 
 MAX_TRAINING_DOCS = 100_000
 MAX_TERMS = 50_000
@@ -101,7 +102,7 @@ def _word_counts(training: DataFrame) -> DataFrame:
             if words:  # there are none in a batch of empty texts
                 yield pd.DataFrame({"word": words, **{f"n{k}": [c[w] for w in words] for k, c in counts.items()}})
 
-    parts = training.mapInPandas(run, "word string, n0 bigint, n1 bigint")
+    parts = training.mapInPandas(releasing(run), "word string, n0 bigint, n1 bigint")
     return parts.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
@@ -212,7 +213,7 @@ def fit(
                 rows.append((toxic, n_words, sums))
             yield pd.DataFrame(rows, columns=["toxic", "n_words", "sums"])
 
-    scanned = training.mapInPandas(segments, "toxic int, n_words bigint, sums array<double>").persist()
+    scanned = training.mapInPandas(releasing(segments), "toxic int, n_words bigint, sums array<double>").persist()
     try:
         # segments above the smallest word score come as a Poisson process along harmless text
         n_words, n_segments = scanned.where("toxic = 0").agg(F.sum("n_words"), F.sum(F.size("sums"))).first()
