@@ -135,6 +135,29 @@ def test_failed_learner_keeps_rows_with_reason(spark, separable):
     assert rows[(3, "NB")]["error"].startswith("invalid dataset")
 
 
+def test_failed_fit_costs_only_its_dataset(spark, separable):
+    # made up: the rows of one dataset differ in length, which no learner can stack
+    ragged = [(3, 50_000 + i, i % 2, [1.0] * (1 + i % 3), "test" if i % 5 == 0 else "train") for i in range(40)]
+    split = separable.union(spark.createDataFrame(ragged, SPLIT_SCHEMA))
+    checks = spark.createDataFrame([(k, True, None) for k in (1, 2, 3)], "dataset_id long, ok boolean, reason string")
+    models = benchmark.learner_table()
+    models = {name: models[name] for name in ("DT", "RF", "SVM", "MLP")}
+    rows = {(r["dataset_id"], r["model"]): r for r in benchmark.benchmark_scores(split, checks, models).collect()}
+    assert len(rows) == 12
+    for (dataset_id, name), row in rows.items():
+        if dataset_id == 3:
+            assert row["balanced_accuracy"] is None and "dimension" in row["error"], row
+        else:
+            assert row["balanced_accuracy"] >= 0.9 and row["error"] is None, row
+    assert {r["dataset_id"] for r in learners.mlp(split).select("dataset_id").distinct().collect()} == {1, 2}
+
+
+def test_forest_looks_past_constant_features(spark):
+    rows = [(5, i, int(i % 2), [1.0] * 15 + [float(i % 2)], "train" if i < 60 else "test") for i in range(80)]
+    predictions = trees.random_forest(spark.createDataFrame(rows, SPLIT_SCHEMA), n_trees=5)
+    assert predictions.where("prediction != target").count() == 0
+
+
 def test_tree_separates_adjacent_doubles(spark):
     low, high = 1.0, math.nextafter(1.0, 2.0)
     rows = [
@@ -158,13 +181,13 @@ def test_tree_levels_and_local_subtrees_agree(spark):
         rows.append((4, i, target, x, "test" if i % 4 == 0 else "train"))
     split = spark.createDataFrame(rows, SPLIT_SCHEMA)
     local = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split).collect()}
-    levels = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split, local_rows=100, node_rows=100).collect()}
+    levels = {r["row_id"]: r["prediction"] for r in trees.decision_tree(split, node_rows=100).collect()}
     assert len(local) == 75
     assert local == levels
 
 
-def test_forest_with_large_nodes_separates_clusters(separable):
-    predictions = trees.random_forest(separable, n_trees=5, local_rows=100, node_rows=100)
+def test_forest_over_several_chunks_separates_clusters(separable):
+    predictions = trees.random_forest(separable, n_trees=12, chunk_rows=40)
     _check_predictions(predictions, separable)
     assert all(s >= 0.9 for s in _scores(predictions).values())
 
