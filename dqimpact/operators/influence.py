@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqimpact.functions.columns import MEASURES, SCORE_PREFIX, hash_order, rank_bin
+from dqimpact.operators.order_statistics import quantiles
 from dqimpact.operators.prepare import count_smaller, holdout_size, take_first
 from dqimpact.session import cut_lineage, ship_with_tasks
 
@@ -45,11 +46,12 @@ def impute_median(melted: DataFrame) -> DataFrame:
     ``n_filled`` counts the measures filled in the row. A measure with no value for a model stays
     NULL. (The medians use every row of the model, so they are taken before any train/test split.)
     """
-    med = melted.groupBy("model").agg(
-        *[F.percentile(m, 0.5).alias(f"_med_{m}") for m in MEASURES]
+    long = melted.unpivot(["model"], MEASURES, "measure", "value")
+    med = quantiles(long, ["model", "measure"], "value", [0.5]).groupBy("model").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("q")[0])).alias(f"_med_{m}") for m in MEASURES]
     )
     # one row per model: a bounded broadcast
-    j = melted.join(F.broadcast(med), "model")
+    j = melted.join(F.broadcast(med), "model", "left")
     filled = sum(
         (F.col(m).isNull() & F.col(f"_med_{m}").isNotNull()).cast("int") for m in MEASURES
     )
