@@ -137,3 +137,39 @@ def scores_by_family(wide: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("balanced_accuracy").alias("min"),
         F.max("balanced_accuracy").alias("max"),
     )
+
+
+def compare_classifiers(wide: DataFrame) -> DataFrame:
+    """Which model does best across datasets, and Friedman's test of whether they differ by chance.
+
+    Only datasets with a score of every model count. Models are ranked within each dataset, 1 for the highest
+    score; equal scores share the mean of their ranks. One row per model; the test is the same on all. It is
+    NULL where all ranks are ties, and the mean rank where no dataset counts.
+    """
+    scores = {m: nan_to_null(SCORE_PREFIX + m.lower()) for m in MODELS}
+    complete = wide.select(*[s.alias(m) for m, s in scores.items()]).dropna()
+    higher = {m: sum((F.col(o) > F.col(m)).cast("double") for o in MODELS if o != m) for m in MODELS}
+    equal = {m: sum((F.col(o) == F.col(m)).cast("double") for o in MODELS if o != m) for m in MODELS}
+    ranks = {m: 1 + higher[m] + equal[m] / 2 for m in MODELS}
+    totals = complete.agg(
+        F.count("*").alias("n"),
+        F.coalesce(F.sum(sum(r * r for r in ranks.values())), F.lit(0.0)).alias("squares"),
+        *[F.coalesce(F.sum(ranks[m]), F.lit(0.0)).alias(f"sum_{m}") for m in MODELS],
+        *[F.count_if(higher[m] == 0).alias(f"best_{m}") for m in MODELS],
+    )
+    n, k = F.col("n"), len(MODELS)
+    spread = sum((F.col(f"sum_{m}") - n * (k + 1) / 2) ** 2 for m in MODELS)
+    chi_square = F.try_divide((k - 1) * spread, F.col("squares") - n * k * (k + 1) ** 2 / 4)
+    rows = [
+        F.struct(
+            F.lit(m).alias("model"),
+            F.try_divide(F.col(f"sum_{m}"), n).alias("mean_rank"),
+            F.col(f"best_{m}").alias("n_best"),
+        )
+        for m in MODELS
+    ]
+    half = F.col("chi_square") / 2  # the upper tail in closed form, for the four degrees of freedom of five models
+    return totals.select("n", chi_square.alias("chi_square"), F.explode(F.array(*rows)).alias("row")).select(
+        "row.model", F.col("n").alias("n_datasets"), "row.mean_rank", "row.n_best", "chi_square",
+        ((1 + half) * F.exp(-half)).alias("p_value"),
+    )

@@ -38,6 +38,11 @@ def performance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select(F.col("model").alias("algorithm"), "min", "max", "mean", "sd", "q25", "q75")
 
 
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rank of each model's latest scores across datasets, with Friedman's test."""
+    return logs.compare_classifiers(logs.score_table_wide(_scores(spark, tables_dir)))
+
+
 def merged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged analysis table (latest quality joined with the same run's scores).
 

@@ -88,6 +88,32 @@ FROM scores_long GROUP BY model
 """
 )
 
+COMPARE_CLASSIFIERS_SQL = _with(
+    """
+, scored AS (
+  SELECT dataset_id, unnest(['DT', 'RF', 'SVM', 'NB', 'MLP']) AS model,
+         unnest([balanced_acc_dt, balanced_acc_rf, balanced_acc_svm, balanced_acc_nb, balanced_acc_mlp]) AS score
+  FROM wide
+), complete AS (
+  SELECT * FROM scored WHERE dataset_id IN (
+    SELECT dataset_id FROM scored GROUP BY dataset_id HAVING count_if(score IS NOT NULL AND NOT isnan(score)) = 5)
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY dataset_id ORDER BY score DESC)
+            + (count(*) OVER (PARTITION BY dataset_id, score) - 1) / 2 AS place,
+         score = max(score) OVER (PARTITION BY dataset_id) AS best
+  FROM complete
+), sums AS (
+  SELECT model, count(*) AS n, sum(place) AS total, sum(place * place) AS squares, count_if(best) AS n_best
+  FROM ranked GROUP BY model
+), test AS (
+  SELECT 4 * sum((total - 3 * n) ** 2) / nullif(sum(squares) - 45 * max(n), 0) AS chi_square FROM sums
+)
+SELECT m.model, coalesce(n, 0) AS n_datasets, total / n AS mean_rank, coalesce(n_best, 0) AS n_best, chi_square,
+       (1 + chi_square / 2) * exp(-chi_square / 2) AS p_value
+FROM (SELECT unnest(['DT', 'RF', 'SVM', 'NB', 'MLP']) AS model) m LEFT JOIN sums USING (model), test
+"""
+)
+
 MERGE_RUN_LOGS_SQL = _with("SELECT * FROM merged ORDER BY dataset_id")
 
 MINMAX_NORMALIZE_SQL = """

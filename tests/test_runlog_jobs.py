@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same, duckdb_frame
 
+from dqimpact.operators import logs
 from dqimpact.plans import runlogs, runlogs_sql
 
 CASES = [
     ("score_table_wide", runlogs.score_table_wide, runlogs_sql.SCORE_TABLE_WIDE_SQL, ["dataset_id"]),
     ("run_summary", runlogs.run_summary, runlogs_sql.RUN_SUMMARY_SQL, ["model"]),
     ("performance_summary", runlogs.performance_summary, runlogs_sql.PERFORMANCE_SUMMARY_SQL, ["algorithm"]),
+    ("compare_classifiers", runlogs.compare_classifiers, runlogs_sql.COMPARE_CLASSIFIERS_SQL, ["model"]),
     ("merge_run_logs", runlogs.merge_run_logs, runlogs_sql.MERGE_RUN_LOGS_SQL, ["dataset_id"]),
     ("minmax_normalize", runlogs.minmax_normalize, runlogs_sql.MINMAX_NORMALIZE_SQL, ["run_id", "dataset_id"]),
     ("quality_summary_stats", runlogs.quality_summary_stats, runlogs_sql.QUALITY_SUMMARY_STATS_SQL, ["quality_issue"]),
@@ -46,3 +48,16 @@ def test_approx_score_quantiles_within_rank_bound(spark, sf001):
             ranks = [i for i, x in enumerate(vals) if x == v]
             assert ranks, (model, col, v)
             assert min(abs(r - (n - 1) * p) for r in ranks) <= bound
+
+
+def test_classifier_ranks_share_ties(spark):
+    names = [f"balanced_acc_{m}" for m in ("dt", "rf", "svm", "nb", "mlp")]
+    rows = [(1, 0.9, 0.8, 0.7, 0.6, 0.5), (2, 0.9, 0.8, 0.7, 0.7, 0.5), (3, 0.9, None, 0.1, 0.1, 0.1)]
+    schema = "dataset_id long, " + ", ".join(f"{n} double" for n in names)
+    wide = spark.createDataFrame(rows, schema)
+    got = {r["model"]: r for r in logs.compare_classifiers(wide).collect()}
+    assert [got[m]["mean_rank"] for m in ("DT", "RF", "SVM", "NB", "MLP")] == [1, 2, 3.25, 3.75, 5]
+    assert got["DT"]["n_datasets"] == got["DT"]["n_best"] == 2
+    assert got["NB"]["chi_square"] == pytest.approx(7.897436, abs=1e-6) and got["NB"]["p_value"] == pytest.approx(0.095408, abs=1e-6)
+    none = logs.compare_classifiers(wide.limit(0)).collect()
+    assert len(none) == 5 and {(r["n_datasets"], r["mean_rank"], r["n_best"], r["p_value"]) for r in none} == {(0, None, 0, None)}
