@@ -13,8 +13,8 @@ from collections.abc import Callable, Iterable
 _BREAK = re.compile(r"(?= \S)")
 _LOOSE = re.compile(r" (?:\s|\Z)")
 
-MAX_REMEMBERED = 300_000
-MAX_REMEMBERED_CHARS = 3_000_000
+MAX_REMEMBERED = 600_000
+MAX_REMEMBERED_CHARS = 8_000_000
 CHARS_AT_ONCE = 2_000_000
 
 
