@@ -1,11 +1,13 @@
 """Pack tokenized documents into as few fixed-length sequences as possible.
 
 How many pieces there are of each length is a small table however large the corpus, so the packing is
-planned on it alone. A sequence is built around the longest piece left. The lengths that complete it
-with the least waste are found exactly: a table tells which sums the shorter lengths can reach, so the
-search, longest piece first, enters only branches that lead to the best filling. The filling is then
-used for as many sequences as the counts allow. Of several such plans the shortest is taken. Spark
-numbers the pieces of each length and gives every number its place in the plan.
+planned on it alone. First, plans are made by best fit: a sequence is built around the longest piece
+left, and the lengths that complete it with the least waste are used as often as the counts allow. If the
+shortest of these plans may still be too long, a branch-and-bound search starts from it. It tries the
+undominated ways to complete a sequence around its longest piece, and leaves a branch that wastes too much to
+beat the best plan so far. The search stops at a proven optimum or after ``SEARCH_STEPS`` fillings; all
+pieces are packed either way. Spark numbers the pieces of each length and gives every number its
+place in the plan.
 
 NULL texts count as empty, which leaves only the end token. Pieces of rows with equal keys are packed
 like any others.
@@ -28,6 +30,7 @@ from dqimpact.session import new_output_dir
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+SEARCH_STEPS = 20_000
 
 Filling = tuple[int, ...]
 
@@ -65,14 +68,11 @@ def tokenize(
     return rows.mapInPandas(releasing(run), f"`{key}` {kind}, piece int, start bigint, length bigint, ids binary")
 
 
-def complete(left: Counter[int], room: int, spare: int = 0) -> Filling:
-    """Lengths from ``left`` that fill ``room`` with the least waste, longer pieces first.
-
-    With ``spare``, longer pieces may waste up to so many tokens more, which saves short pieces.
-    """
+def _reachable(left: Counter[int], room: int) -> tuple[list[int], list[int]]:
+    """Lengths of up to ``room``, and sums that they reach: bit s of number k is set if some of the k shortest add up to s."""
     lengths = sorted(n for n, count in left.items() if count > 0 and 0 < n <= room)
     within = (1 << (room + 1)) - 1
-    sums = [1]  # bit s of number k: some of the k shortest lengths add up to s
+    sums = [1]
     for n in lengths:
         reached, copies, step = sums[-1], min(left[n], room // n), 1
         while copies:
@@ -81,6 +81,15 @@ def complete(left: Counter[int], room: int, spare: int = 0) -> Filling:
             copies -= step
             step *= 2
         sums.append(reached)
+    return lengths, sums
+
+
+def complete(left: Counter[int], room: int, spare: int = 0) -> Filling:
+    """Lengths from ``left`` that fill ``room`` with the least waste, longer pieces first.
+
+    With ``spare``, longer pieces may waste up to so many tokens more, which saves short pieces.
+    """
+    lengths, sums = _reachable(left, room)
     filling: list[int] = []
     rest = sums.pop().bit_length() - 1
     while rest and lengths:
@@ -94,6 +103,54 @@ def complete(left: Counter[int], room: int, spare: int = 0) -> Filling:
     return tuple(filling)
 
 
+def _dominated(filling: Filling, waste: int, left: Counter[int]) -> bool:
+    """Whether one piece left over could take the place of a shorter one, or of several, in ``filling``."""
+    used = Counter(filling)
+    spare = sum(1 << n for n, count in left.items() if count > used[n])
+    single, several = 0, 0
+    for n in filling:
+        several |= (single | several) << n
+        single |= 1 << n
+    return any((several << w | (single << w if w else 0)) & spare for w in range(waste + 1))
+
+
+def undominated(left: Counter[int], room: int, max_waste: int) -> Iterator[tuple[Filling, int] | None]:
+    """Fillings of ``room`` that waste at most ``max_waste`` tokens, and their waste, the least waste first.
+
+    A filling is left out if another one holds the same or more and leaves pieces that are easier to
+    place. None stands for one left out, so that a caller can count the work.
+    """
+    lengths, sums = _reachable(left, room)
+    for waste in range(min(max_waste, room) + 1):
+        if not sums[-1] >> (room - waste) & 1:
+            continue
+        open_ends = [(len(lengths), room - waste, ())]
+        while open_ends:
+            k, rest, filling = open_ends.pop()
+            if rest == 0:
+                yield None if _dominated(filling, waste, left) else (filling, waste)
+                continue
+            n = lengths[k - 1]
+            for copies in range(min(left[n], rest // n) + 1):  # the last one added is followed first
+                if sums[k - 1] >> (rest - copies * n) & 1:
+                    open_ends.append((k - 1, rest - copies * n, filling + (n,) * copies))
+
+
+def fewest_possible(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can go below.
+
+    Pieces longer than half a sequence never share one. For each least length, the room that they leave
+    to pieces of at least that length is set against what those need.
+    """
+    bound = 0
+    for least in {0, *(n for n in counts if 2 * n <= capacity)}:
+        long = [(n, c) for n, c in counts.items() if 2 * n > capacity]
+        room = sum((capacity - n) * c for n, c in long if n + least <= capacity)
+        need = sum(n * c for n, c in counts.items() if least <= n and 2 * n <= capacity)
+        bound = max(bound, sum(c for _, c in long) + max(0, -((room - need) // capacity)))
+    return bound
+
+
 def _plan(counts: dict[int, int], capacity: int, spare: int) -> list[tuple[Filling, int]]:
     left, plan = Counter(counts), []
     for longest in sorted(counts, reverse=True):
@@ -108,14 +165,68 @@ def _plan(counts: dict[int, int], capacity: int, spare: int) -> list[tuple[Filli
     return plan
 
 
+def _size(plan: list[tuple[Filling, int]]) -> int:
+    return sum(copies for _, copies in plan)
+
+
+def improve(
+    plan: list[tuple[Filling, int]], counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS
+) -> list[tuple[Filling, int]]:
+    """A plan with the fewest sequences, by branch and bound from ``plan``, or the best found in ``steps`` fillings.
+
+    Each branch completes a sequence around the longest piece left, once or as often as the counts
+    allow. It ends when it has wasted more than a plan with one sequence fewer than the best can waste.
+    """
+    goal, total = fewest_possible(counts, capacity), sum(n * count for n, count in counts.items())
+    seen: dict[frozenset, int] = {}
+
+    def branches(left: Counter[int], wasted: int) -> Iterator[tuple[Filling, int, int] | None]:
+        longest = max(left)
+        others = left - Counter([longest])
+        allowed = (_size(plan) - 1) * capacity - total - wasted
+        for found in undominated(others, capacity - longest, allowed):
+            if found is None:
+                yield None
+                continue
+            filling, waste = (longest, *found[0]), found[1]
+            most = min(left[n] // used for n, used in Counter(filling).items())
+            for copies in {most: 0, 1: 0}:
+                yield filling, copies, waste * copies
+
+    start = Counter({n: count for n, count in counts.items() if count})
+    path: list[tuple[Filling, int]] = []
+    stack = [(start, 0, branches(start, 0))] if start else []
+    while stack and steps and _size(plan) > goal:
+        left, wasted, options = stack[-1]
+        option = next(options, False)
+        steps -= 1
+        if option is False:
+            stack.pop()
+            del path[-1:]
+        elif option:
+            filling, copies, waste = option
+            after = left - Counter({n: used * copies for n, used in Counter(filling).items()})
+            if wasted + waste > (_size(plan) - 1) * capacity - total:
+                continue
+            if not after:
+                plan = [*path, (filling, copies)]
+                continue
+            state = frozenset(after.items())
+            if seen.get(state, wasted + waste + 1) > wasted + waste:
+                seen[state] = wasted + waste
+                path.append((filling, copies))
+                stack.append((after, wasted + waste, branches(after, wasted + waste)))
+    return plan
+
+
 def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[Filling, int]]:
     """Fillings, longest piece first, and how many sequences get each.
 
     Filling each sequence as well as possible can use up short pieces that later ones need. So plans
-    that spare them are made, too, and the one with the fewest sequences is taken.
+    that spare them are made, too. The search for a better plan starts from the one with the fewest sequences.
     """
     plans = (_plan(counts, capacity, spare) for spare in (0, capacity // 128, capacity // 32, capacity // 8))
-    return min(plans, key=lambda plan: sum(copies for _, copies in plan))
+    return improve(min(plans, key=_size), counts, capacity)
 
 
 def _places(plan: list[tuple[Filling, int]]) -> np.ndarray:
