@@ -8,6 +8,10 @@ revisits of it.
 Files get a new name in each attempt of a task, and the names of finished files are kept in tables, so
 a repeated or lost task leaves nothing half-written in use. A NULL page counts as an empty one. Equal
 keys are allowed: the record that is kept is told apart by its place.
+
+``normalise`` and ``read_archives`` also take the archives of other writers. Records that hold no HTTP
+message, such as ``warcinfo``, keep their whole block as payload. A file that ends within a record
+raises an error that names it.
 """
 
 from __future__ import annotations
@@ -73,27 +77,33 @@ def format_record(record: dict, payload: bytes | None) -> bytes:
 
 
 def _parse_headers(lines: bytes) -> dict[str, str]:
-    pairs = (line.partition(": ") for line in lines.decode().split("\r\n")[1:])
-    return {name.lower(): value for name, _, value in pairs}
+    pairs = (line.partition(":") for line in lines.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in pairs}
 
 
 def parse_record(data: bytes) -> tuple[dict, bytes]:
-    """Headers of a record, in ``format_record``'s terms, and the payload that it holds."""
+    """Headers of a record, in ``format_record``'s terms, and the payload that it holds.
+
+    What a record does not state is None.
+    """
     head, _, block = data.partition(b"\r\n\r\n")
     named = _parse_headers(head)
-    http, _, payload = block[: int(named["content-length"])].partition(b"\r\n\r\n")
+    payload, size = block[: int(named["content-length"])], None
+    if named.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = _parse_headers(http).get("content-length")
 
-    def key(name: str) -> str | None:
-        return named[name].removeprefix("<urn:page:").removesuffix(">") if name in named else None
+    def stated(name: str, before: str = "", after: str = "") -> str | None:
+        return named[name].removeprefix(before).removesuffix(after) if name in named else None
 
     return {
-        "key": key("warc-record-id"),
-        "type": named["warc-type"],
-        "url": named["warc-target-uri"],
-        "date": named["warc-date"],
-        "digest": named["warc-payload-digest"].removeprefix("sha1:"),
-        "bytes": int(_parse_headers(http)["content-length"]),
-        "refers_to": key("warc-refers-to"),
+        "key": stated("warc-record-id", "<urn:page:", ">"),
+        "type": named.get("warc-type"),
+        "url": stated("warc-target-uri"),
+        "date": stated("warc-date"),
+        "digest": stated("warc-payload-digest", "sha1:"),
+        "bytes": int(size) if size and size.isdecimal() else None,
+        "refers_to": stated("warc-refers-to", "<urn:page:", ">"),
     }, payload
 
 
@@ -164,20 +174,34 @@ def find_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     return records.join(kept, "digest", "left").groupBy("file").agg(F.collect_list(revisit).alias("revisits"))
 
 
-def _records(stream) -> Iterator[tuple[int, bytes]]:
+def _records(stream, name: str) -> Iterator[tuple[int, bytes]]:
     """Place and bytes of each record of an inflated archive."""
     place = 0
-    while head := stream.readline():
-        while not head.endswith(b"\r\n\r\n"):
-            head += stream.readline()
-        size = int(_parse_headers(head[:-4])["content-length"])
-        data = head + stream.read(size + 4)
-        yield place, data
-        place += len(data)
+    try:
+        while head := stream.readline():
+            while not head.endswith(b"\r\n\r\n"):
+                line = stream.readline()
+                if not line:
+                    raise EOFError
+                head += line
+            size = int(_parse_headers(head[:-4])["content-length"])
+            data = head + stream.read(size + 4)
+            if len(data) < len(head) + size:
+                raise EOFError
+            yield place, data
+            place += len(data)
+    except EOFError:
+        raise ValueError(f"{name} ends within the record at byte {place} of its inflated stream") from None
 
 
 def normalise(files: DataFrame, folder: str) -> DataFrame:
-    """Rewrite each ``file`` with a gzip member per record and a sidecar index; returns both names."""
+    """Rewrite each ``file`` with a gzip member per record and a sidecar index; returns both names.
+
+    ``revisits``, if there, tells as in ``find_revisits`` which records to replace.
+    """
+    if "revisits" not in files.columns:
+        none = F.expr("CAST(array() AS ARRAY<STRUCT<place: BIGINT, refers_to: STRING>>)")
+        files = files.select("file", none.alias("revisits"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,7 +215,7 @@ def normalise(files: DataFrame, folder: str) -> DataFrame:
                 with source.open_input_stream(source_path, compression=None) as packed, store.open_output_stream(
                     path, compression=None
                 ) as out:
-                    for place, data in _records(gzip.GzipFile(fileobj=packed)):
+                    for place, data in _records(gzip.GzipFile(fileobj=packed), file):
                         if place in refers_to:
                             data = format_record({**parse_record(data)[0], "refers_to": refers_to[place]}, None)
                         member = gzip.compress(data, _LEVEL)
@@ -226,7 +250,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             if record["type"] == "response":
                                 record |= {"bytes": len(payload), "digest": payload_digest(payload)}
                             rows.append(record | {"payload": payload})
-                        yield pd.DataFrame(rows, columns=_FIELDS)
+                        yield pd.DataFrame(rows, columns=_FIELDS).astype({"bytes": "Int64"})
 
     return files.mapInPandas(
         run,

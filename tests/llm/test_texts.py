@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from collections import Counter, defaultdict
 
@@ -86,6 +87,52 @@ def test_short_pieces_are_spared_for_later_sequences():
     assert sum(copies for _, copies in packing.plan_sequences(lengths)) < 7200
 
 
+def fewest_sequences(lengths, capacity):
+    """By a table over all subsets: sequences opened, and tokens in the last one."""
+    best = [(0, capacity)] + [(len(lengths) + 1, 0)] * (2 ** len(lengths) - 1)
+    for chosen, (opened, used) in enumerate(best):
+        for i, n in enumerate(lengths):
+            if not chosen >> i & 1:
+                longer = (opened, used + n) if used + n <= capacity else (opened + 1, n)
+                best[chosen | 1 << i] = min(best[chosen | 1 << i], longer)
+    return best[-1][0]
+
+
+def test_plans_of_few_pieces_have_the_fewest_sequences():
+    draw = random.Random(8)
+    sets = [[178, 252, 255, 336, 368, 396, 408, 415, 433, 437, 441]]
+    sets += [[draw.randint(low, high) for _ in range(9)] for low, high in [(1, 1024), (150, 450), (250, 600)] * 20]
+    for lengths in sets:
+        plan = packing.plan_sequences(Counter(lengths))
+        assert sorted(n for filling, copies in plan for n in filling * copies) == sorted(lengths)
+        assert sum(copies for _, copies in plan) == fewest_sequences(lengths, 1024)
+    assert packing.plan_sequences({}) == []
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    def record(kind, block, *more):
+        head = ["WARC/1.0", f"WARC-Type:{kind}", *more, f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    # made-up records
+    info = record("warcinfo", b"software: none\r\n", "Content-Type: application/warc-fields")
+    page = record(
+        "response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>a</p>", "WARC-Target-URI: http://a/",
+        "Content-Type: application/http; msgtype=response",
+    )
+    whole, cut = tmp_path / "whole.warc.gz", tmp_path / "cut.warc.gz"
+    whole.write_bytes(gzip.compress(info + page))
+    files = spark.createDataFrame([(str(whole),)], "file string")
+    got = warc.read_archives(warc.normalise(files, str(tmp_path / "out"))).collect()
+    assert [(r["type"], r["url"], r["bytes"], bytes(r["payload"])) for r in got] == [
+        ("warcinfo", None, None, b"software: none\r\n"), ("response", "http://a/", 8, b"<p>a</p>")
+    ]
+    for packed in (gzip.compress(info + page[:40]), gzip.compress(info + page[:-12]), gzip.compress(info + page)[:-20]):
+        cut.write_bytes(packed)
+        with pytest.raises(Exception, match="cut.warc.gz ends within the record"):
+            warc.normalise(spark.createDataFrame([(str(cut),)], "file string"), str(tmp_path / "out")).collect()
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/\r\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "u", ""), (5, "u", "\r\n\r\n")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
