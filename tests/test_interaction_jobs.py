@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from oracle import assert_same, duckdb_frame
 
+from dqimpact.operators import summarize
 from dqimpact.plans import interactions, interactions_sql
 
 CASES = [
@@ -97,3 +98,18 @@ def test_pair_analysis_rejects_bad_names(spark, sf001):
     with pytest.raises(ValueError):
         interactions.pair_analysis_of(merged, "outlier", "noise", "XGB")
     assert interactions.pair_analysis(spark, sf001).count() == 1
+
+
+def test_density_equals_the_direct_sum_of_kernels(spark):
+    draw = np.random.default_rng(4)
+    groups = {"even": draw.normal(size=400), "outlier": np.append(draw.normal(size=300), 500.0), "pair": np.array([1.0, 2.0]),
+              "one": np.array([3.0]), "constant": np.ones(5)}
+    rows = [(name, float(v)) for name, values in groups.items() for v in values] + [("even", None)]
+    got = summarize.density_profile(spark.createDataFrame(rows, "name string, value double"), ["name"]).toPandas()
+    assert set(got["name"]) == {"even", "outlier", "pair"} and len(got) == 300
+    for name, part in got.groupby("name"):
+        values = groups[name]
+        h = values.std(ddof=1) * len(values) ** -0.2
+        u = (part["x"].to_numpy()[:, None] - values[None, :]) / h
+        want = np.exp(-u * u / 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+        assert np.allclose(part["density"], want, rtol=1e-9, atol=1e-13)
