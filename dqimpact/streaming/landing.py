@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqimpact.plans.landing import ingest_landing
+from dqimpact.plans.landing import ingest_landing, landed_rows
 from dqimpact.session import new_output_dir
 from dqimpact.sources.tables import RAW_LINES
 from dqimpact.streaming.logs import table_stream
@@ -53,13 +53,14 @@ def landing_stream(spark: SparkSession, lines: DataFrame, state_dir: str,
         return spark.createDataFrame(
             [], "dataset_id long, row_id long, target int, features array<double>, feature_names array<string>"
         )
-    decisions = ingest_landing(spark, complete_files(all_lines, None), no_pool, state_dir)
-    # a line that came late may have turned the decision on its file
-    accepted = decisions.where("accepted").select("dataset_id").distinct()
-    return spark.read.parquet(f"{state_dir}/pool").join(accepted, "dataset_id", "left_semi").select(*POOL_COLUMNS)
+    ingest_landing(spark, complete_files(all_lines, None), no_pool, state_dir)
+    return landed_rows(spark, state_dir).select(*POOL_COLUMNS)
 
 
-def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """raw_lines read as a stream; pool rows of every accepted landed file."""
+def landing_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """raw_lines read as a stream; pool rows of every accepted landed file.
+
+    Without ``state_dir``, the folder of an earlier run, it starts afresh.
+    """
     stream = table_stream(spark, tables_dir, f"{RAW_LINES}.parquet")
-    return landing_stream(spark, stream, new_output_dir(spark, "landing-stream"))
+    return landing_stream(spark, stream, state_dir or new_output_dir(spark, "landing-stream"))

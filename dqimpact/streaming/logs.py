@@ -1,16 +1,21 @@
 """Streaming jobs over the run logs, arriving in any order with late and re-sent rows.
 
 Each job is a Structured Streaming query: a keyed streaming aggregation (state in the checkpoint
-folder) whose updated rows a ``foreachBatch`` sink appends to a change table. The current table is
-the last value per key of that change table. Because every aggregate is a max/min that a repeat
-cannot change, a replayed micro-batch after a restart appends rows that change nothing, so the
-result never depends on arrival order and a restart neither loses nor repeats an update.
+folder) whose updated rows a ``foreachBatch`` sink appends to a change table. When the input is consumed,
+the changes since the last run are merged into the current table, which has one row per key. Because
+every aggregate is a max/min that a repeat cannot change, a replayed micro-batch after a restart appends
+rows that change nothing, so the result never depends on arrival order and a restart neither loses nor
+repeats an update.
+
+A job given the ``state_dir`` of an earlier run goes on from there; without it, it starts afresh.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqimpact.functions.columns import MEASURES, nan_to_null, normalize_model
@@ -40,7 +45,7 @@ def run_to_table(updates: DataFrame, state_dir: str, output_mode: str = "update"
     changes = f"{state_dir}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(changes)
+        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").partitionBy("_batch").parquet(changes)
 
     q = (
         updates.writeStream.outputMode(output_mode)
@@ -52,13 +57,42 @@ def run_to_table(updates: DataFrame, state_dir: str, output_mode: str = "update"
     q.awaitTermination()
 
 
-def _changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{state_dir}/changes")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def merge_changes(spark: SparkSession, state_dir: str, keys: list[str], merged: list[Column]) -> DataFrame | None:
+    """Merge the changes that came since the last merge into the current table, and return it.
+
+    ``merged`` are the aggregates, under the names of their columns, that make one row of several with equal
+    ``keys``. Every merge writes a new version and then enters it in ``state_dir/versions`` with the last micro-batch
+    that it holds. So readers never see half a table, and a merge that was stopped is done again.
+    """
+    changes = _read_or_none(spark, f"{state_dir}/changes")
+    if changes is None:
+        return None
+    versions = _read_or_none(spark, f"{state_dir}/versions")
+    rows, current = changes, None
+    if versions is not None:
+        name, done = versions.select("name", "last_batch").orderBy(F.desc("last_batch")).first()
+        current = spark.read.parquet(f"{state_dir}/{name}")
+        rows = changes.where(F.col("_batch") > done)
+    last_batch = rows.agg(F.max("_batch")).first()[0]
+    if last_batch is None:
+        return current
+    rows = rows.drop("_batch")
+    if current is not None:
+        rows = rows.unionByName(current)
+    name = f"current-{uuid.uuid4().hex}"
+    rows.groupBy(*keys).agg(*merged).write.parquet(f"{state_dir}/{name}")
+    entry = spark.range(1).select(F.lit(name).alias("name"), F.lit(last_batch).cast("long").alias("last_batch"))
+    entry.write.mode("append").parquet(f"{state_dir}/versions")
+    return spark.read.parquet(f"{state_dir}/{name}")
+
+
 def latest_scores_stream(spark: SparkSession, scores: DataFrame, state_dir: str) -> DataFrame:
     """Current score of every (dataset, model): the row of the greatest run_id, kept up to date
     from a stream of score_log rows; an older run arriving late never replaces a newer one."""
@@ -67,19 +101,18 @@ def latest_scores_stream(spark: SparkSession, scores: DataFrame, state_dir: str)
         F.max(F.struct("run_id", "balanced_accuracy", "error")).alias("r")
     )
     run_to_table(agg, state_dir)
-    ch = _changes(spark, state_dir)
-    if ch is None:
+    cur = merge_changes(spark, state_dir, ["dataset_id", "model"], [F.max("r").alias("r")])
+    if cur is None:
         return spark.createDataFrame(
             [], "dataset_id long, model string, run_id long, balanced_accuracy double, error string"
         )
-    cur = ch.groupBy("dataset_id", "model").agg(F.max("r").alias("r"))
     return cur.select("dataset_id", "model", "r.run_id", "r.balanced_accuracy", "r.error")
 
 
-def score_log_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_log_stream_latest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """score_log read as a stream into a current-scores table keyed by (dataset_id, model)."""
     stream = table_stream(spark, tables_dir, f"{SCORE_LOG}.parquet")
-    return latest_scores_stream(spark, stream, new_output_dir(spark, "scores-stream"))
+    return latest_scores_stream(spark, stream, state_dir or new_output_dir(spark, "scores-stream"))
 
 
 def quality_upsert_stream(spark: SparkSession, quality: DataFrame, state_dir: str) -> DataFrame:
@@ -87,18 +120,17 @@ def quality_upsert_stream(spark: SparkSession, quality: DataFrame, state_dir: st
     row = F.struct("run_id", *[nan_to_null(m).alias(m) for m in MEASURES], "recorded_at")
     agg = quality.groupBy("dataset_id").agg(F.max(row).alias("r"))
     run_to_table(agg, state_dir)
-    ch = _changes(spark, state_dir)
+    cur = merge_changes(spark, state_dir, ["dataset_id"], [F.max("r").alias("r")])
     cols = ["dataset_id", "run_id", *MEASURES, "recorded_at"]
-    if ch is None:
+    if cur is None:
         return spark.createDataFrame([], "dataset_id long, run_id long, " + ", ".join(f"{m} double" for m in MEASURES) + ", recorded_at timestamp")
-    cur = ch.groupBy("dataset_id").agg(F.max("r").alias("r"))
     return cur.select("dataset_id", "r.*").select(*cols)
 
 
-def quality_log_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_log_upsert_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """quality_log read as a stream and merged into a current quality table keyed by dataset."""
     stream = table_stream(spark, tables_dir, f"{QUALITY_LOG}.parquet")
-    return quality_upsert_stream(spark, stream, new_output_dir(spark, "quality-stream"))
+    return quality_upsert_stream(spark, stream, state_dir or new_output_dir(spark, "quality-stream"))
 
 
 def failure_rate_stream(spark: SparkSession, scores: DataFrame, state_dir: str) -> DataFrame:
@@ -107,7 +139,7 @@ def failure_rate_stream(spark: SparkSession, scores: DataFrame, state_dir: str)
     A run is a distinct (run_id, dataset_id, model) dated by the UTC day of the earliest
     ``recorded_at`` of its copies, so a late copy neither adds a run nor moves it. The stream may
     deliver rows in any order, so no watermark drops "late" rows: the state keeps one small row
-    per run (use a RocksDB state store for very long logs), and the change table keeps the
+    per run (use a RocksDB state store for very long logs), and the current table keeps the
     earliest time of each run.
     """
     keyed = scores.withColumn("model", normalize_model("model")).where(F.col("model").isNotNull())
@@ -116,12 +148,10 @@ def failure_rate_stream(spark: SparkSession, scores: DataFrame, state_dir: str)
         .agg(F.min("recorded_at").alias("first_at"), F.max(F.col("balanced_accuracy").isNull()).alias("failed"))
     )
     run_to_table(runs, state_dir)
-    ch = _changes(spark, state_dir)
-    if ch is None:
+    merged = [F.min("first_at").alias("first_at"), F.max("failed").alias("failed")]
+    per_run = merge_changes(spark, state_dir, ["run_id", "dataset_id", "model"], merged)
+    if per_run is None:
         return spark.createDataFrame([], "day date, model string, n_runs long, n_failed long, failure_rate double")
-    per_run = ch.groupBy("run_id", "dataset_id", "model").agg(
-        F.min("first_at").alias("first_at"), F.max("failed").alias("failed")
-    )
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("first_at") / 86400).cast("int"))
     daily = per_run.groupBy(utc_day.alias("day"), "model").agg(
         F.count(F.lit(1)).alias("n_runs"), F.count_if("failed").alias("n_failed")
@@ -129,8 +159,7 @@ def failure_rate_stream(spark: SparkSession, scores: DataFrame, state_dir: str)
     return daily.select("day", "model", "n_runs", "n_failed", (F.col("n_failed") / F.col("n_runs")).alias("failure_rate"))
 
 
-def daily_failure_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_failure_rate_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """score_log read as a stream into daily run and failure counts per model."""
     stream = table_stream(spark, tables_dir, f"{SCORE_LOG}.parquet")
-    return failure_rate_stream(spark, stream, new_output_dir(spark, "failures-stream"))
-
+    return failure_rate_stream(spark, stream, state_dir or new_output_dir(spark, "failures-stream"))

@@ -96,3 +96,22 @@ def test_lines_that_come_after_a_file_seemed_complete_are_kept(spark):
     assert run() == set(range(1, 21))
     write(range(21, 41), 9)
     assert run() == set(range(1, 41))
+
+
+def test_current_scores_are_one_row_per_key_after_each_run(spark):
+    folder, state = new_output_dir(spark, "score-parts"), new_output_dir(spark, "score-state")
+    schema = "dataset_id long, model string, run_id long, balanced_accuracy double, error string"
+
+    def run(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).parquet(folder)
+        return {r[:4] for r in map(tuple, logs.latest_scores_stream(spark, stream, state).collect())}
+
+    # made-up scores; the second run repeats a row and brings an older one late
+    assert run((1, "DT", 5, 0.5, None), (2, "DT", 5, 0.6, None)) == {(1, "DT", 5, 0.5), (2, "DT", 5, 0.6)}
+    assert run((1, "DT", 5, 0.5, None), (2, "DT", 3, 0.1, None), (1, "NB", 6, 0.7, None)) == {
+        (1, "DT", 5, 0.5), (2, "DT", 5, 0.6), (1, "NB", 6, 0.7)
+    }
+    versions = spark.read.parquet(f"{state}/versions").orderBy("last_batch").collect()
+    assert len(versions) == 2
+    assert spark.read.parquet(f"{state}/{versions[-1]['name']}").count() == 3
