@@ -160,7 +160,8 @@ def refresh_quality(spark: SparkSession, pool: DataFrame, state_dir: str, batch:
     recomputed over all their rows loaded so far (a re-delivered copy of a seen row touches
     nothing), and their raw measures (noise before normalising, or a removal when the dataset is
     no longer usable) are appended to ``state_dir/measures`` under the turn's number; then the rows
-    are. So rows that come later in a period already seen are not missed, and a restart resumes with
+    are. A turn that was stopped between the two is taken again under a new number, and its later measures
+    count. So rows that come later in a period already seen are not missed, and a restart resumes with
     the first rows not yet recorded. The result renormalises noise over the latest raw measures of every
     dataset.
     """
@@ -173,7 +174,9 @@ def refresh_quality(spark: SparkSession, pool: DataFrame, state_dir: str, batch:
         b = new.agg(F.min("_batch")).first()[0]
         if b is None:
             break
-        reached, turn = (b, 0) if seen is None else seen.agg(F.max("batch"), F.max("turn") + 1).first()
+        reached = b if seen is None else seen.agg(F.max("batch")).first()[0]
+        earlier = _read_or_none(spark, measures_path)
+        turn = 0 if earlier is None else earlier.agg(F.coalesce(F.max("turn") + 1, F.lit(0))).first()[0]
         new = cut_lineage(new.where(F.col("_batch") == F.lit(b)).select("row_id", "dataset_id").distinct())
         touched = new.select("dataset_id").distinct()
         upto = keyed.where(F.col("_batch") <= F.lit(max(b, reached))).drop("_batch").join(
@@ -186,7 +189,7 @@ def refresh_quality(spark: SparkSession, pool: DataFrame, state_dir: str, batch:
         raw = raw_measures(p)
         upd = touched.join(raw, "dataset_id", "left").withColumn("removed", F.col("class_imbalance").isNull())
         upd.withColumn("turn", F.lit(turn)).write.mode("append").parquet(measures_path)
-        new.select("row_id", F.lit(b).alias("batch"), F.lit(turn).alias("turn")).write.mode("append").parquet(rows_path)
+        new.select("row_id", F.lit(b).alias("batch")).write.mode("append").parquet(rows_path)
     m = _read_or_none(spark, measures_path)
     if m is None:
         return spark.createDataFrame([], ", ".join(f"{c} double" if c != "dataset_id" else "dataset_id long" for c in QUALITY_COLUMNS))
@@ -196,6 +199,9 @@ def refresh_quality(spark: SparkSession, pool: DataFrame, state_dir: str, batch:
                                           "irrelevant_features", "outlier"))
 
 
-def incremental_quality_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the pool's loads month by month into a fresh state folder; the final quality table."""
-    return refresh_quality(spark, read_pool(spark, tables_dir), new_output_dir(spark, "quality-refresh"))
+def incremental_quality_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Replay the pool's loads month by month; the final quality table.
+
+    Without ``state_dir``, the folder of an earlier run, it starts afresh.
+    """
+    return refresh_quality(spark, read_pool(spark, tables_dir), state_dir or new_output_dir(spark, "quality-refresh"))
