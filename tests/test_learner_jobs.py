@@ -212,3 +212,25 @@ def test_running_sums_span_range_partitions(spark):
             r = got[(g, v)]
             assert (r["l0"], r["l1"]) == (l0, l1)
             assert r["next"] == (mine[i + 1][1] if i + 1 < len(mine) else None)
+
+
+def test_running_sums_join_slices_of_a_large_group(spark):
+    """A group cut into many slices gives the sums, totals and next values of one sorted scan."""
+    rnd = random.Random(4)
+    rows = [(g, float(rnd.randrange(900)), rnd.randrange(4)) for g, size in ((1, 3000), (2, 40)) for _ in range(size)]
+    df = spark.createDataFrame(rows, "g long, value double, c long").repartition(3)
+    scanned = scan.running_sums(df, ["g"], "value", {"c": "upto"}, ["c"], {"c": "n"}, slice_values=50)
+    top = {"top": F.when(F.col("upto") <= 100, F.col("value"))}
+    got = {(r["g"], r["value"]): r for r in scan.with_group_max(scanned, ["g"], top).collect()}
+    assert len({r["slice"] for r in got.values() if r["g"] == 1}) > 5
+    for g in (1, 2):
+        values = sorted({v for h, v, _ in rows if h == g})
+        upto, expected = 0, []
+        for v, following in zip(values, [*values[1:], None]):
+            c = sum(c for h, w, c in rows if (h, w) == (g, v))
+            upto += c
+            expected.append((c, upto, following))
+        highest = max(v for v, (_, u, _) in zip(values, expected) if u <= 100)
+        for v, (c, u, following) in zip(values, expected):
+            r = got[(g, v)]
+            assert (r["c"], r["upto"], r["next"], r["n"], r["top"]) == (c, u, following, upto, highest)
