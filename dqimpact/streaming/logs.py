@@ -23,8 +23,8 @@ from dqimpact.session import new_output_dir
 from dqimpact.sources.tables import QUALITY_LOG, SCORE_LOG
 
 
-def table_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A table read as a stream, ``max_files`` files per batch.
+def table_stream(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """A table read as a stream, files of about ``batch_bytes`` together per batch.
 
     The table may be one file or a folder of part files. The last letter of its name is given as a
     pattern, because Spark streams a single file only from a path with a pattern.
@@ -33,7 +33,7 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, max_files: int
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 

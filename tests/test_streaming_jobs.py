@@ -115,3 +115,12 @@ def test_current_scores_are_one_row_per_key_after_each_run(spark):
     versions = spark.read.parquet(f"{state}/versions").orderBy("last_batch").collect()
     assert len(versions) == 2
     assert spark.read.parquet(f"{state}/{versions[-1]['name']}").count() == 3
+
+
+def test_small_files_of_a_table_share_a_batch(spark, sf001):
+    folder = new_output_dir(spark, "many-files")
+    spark.read.parquet(f"{sf001}/score_log.parquet").repartition(12).write.parquet(f"{folder}/score_log.parquet")
+    state = new_output_dir(spark, "scores-state")
+    got = logs.score_log_stream_latest(spark, folder, state)
+    assert_same(got, streams_sql.SCORE_LOG_STREAM_LATEST_SQL, sf001, ["dataset_id", "model"])
+    assert spark.read.parquet(f"{state}/changes").select("_batch").distinct().count() == 1
