@@ -6,6 +6,7 @@ conflicting rows; a learner that raises must not stop the others.
 
 from __future__ import annotations
 
+import bisect
 import math
 import random
 
@@ -234,3 +235,13 @@ def test_running_sums_join_slices_of_a_large_group(spark):
         for v, (c, u, following) in zip(values, expected):
             r = got[(g, v)]
             assert (r["c"], r["upto"], r["next"], r["n"], r["top"]) == (c, u, following, upto, highest)
+
+
+def test_rows_before_counts_across_slices(spark):
+    rnd = random.Random(5)
+    rows = [(g, i, float(rnd.randrange(700))) for g, size in ((1, 3000), (2, 40)) for i in range(size)]
+    df = spark.createDataFrame(rows, "g long, i long, value double").repartition(3)
+    got = {(r["g"], r["i"]): r["smaller"] for r in scan.rows_before(df, ["g"], "value", "smaller", 50).collect()}
+    for g in (1, 2):
+        values = sorted(v for h, _, v in rows if h == g)
+        assert all(got[(g, i)] == bisect.bisect_left(values, v) for h, i, v in rows if h == g)
