@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from oracle import assert_same, duckdb_frame
 
@@ -61,6 +64,22 @@ def test_spanning_forest_prefers_lower_ids_on_ties():
     assert graph.spanning_forest(ids, dist) == [(10, 11, 0.0), (10, 12, 0.0)]
 
 
+def test_tree_of_a_block_needs_no_distance_matrix():
+    n, rng = 2500, np.random.default_rng(3)
+    x = rng.integers(0, 50, (n, 3)).astype(float)
+    rows = pd.DataFrame({"dataset_id": 1, "row_id": rng.permutation(n), "features": list(x),
+                         "ranges": [np.array([49.0, 49.0, 49.0])] * n, "block": 0, "lo": 0, "hi": 0})
+    tracemalloc.start()
+    edges = graph._block_pair_forest(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < n * n  # a matrix of doubles would take eight times as much
+    x = x[np.argsort(rows["row_id"])]
+    dist = (np.abs(x[:, None] - x[None]) / 49).sum(axis=2) / 3
+    want = {(s, d) for s, d, _ in graph.spanning_forest(np.arange(n), dist)}
+    assert set(zip(edges.src, edges.dst)) == want
+
+
 def test_quality_profile_matches_the_measure_queries(spark, sf001):
     q = profiling.quality_profile(spark, sf001).toPandas().set_index("dataset_id")
     for col, sql in [
