@@ -10,6 +10,7 @@ import bisect
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,3 +246,13 @@ def test_rows_before_counts_across_slices(spark):
     for g in (1, 2):
         values = sorted(v for h, _, v in rows if h == g)
         assert all(got[(g, i)] == bisect.bisect_left(values, v) for h, i, v in rows if h == g)
+
+
+def test_trees_grown_together_equal_trees_grown_alone():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.integers(0, 5, (150, 3)), rng.normal(size=(150, 2))]).astype(float)
+    y, weights = (x[:, 0] + 2 * rng.normal(size=150) > 2).astype(int), rng.poisson(1.0, (20, 150)).astype(float)
+    for w, tree in zip(weights, trees._build_forest(x, y, weights, x.shape[1], rng), strict=True):
+        alone, other = trees._build_tree(x, y, w), rng.permuted(x, axis=0)
+        assert len(tree[0]) == len(alone[0])
+        assert np.array_equal(trees._route(other, tree), trees._route(other, alone))
