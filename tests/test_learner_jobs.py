@@ -256,3 +256,30 @@ def test_trees_grown_together_equal_trees_grown_alone():
         alone, other = trees._build_tree(x, y, w), rng.permuted(x, axis=0)
         assert len(tree[0]) == len(alone[0])
         assert np.array_equal(trees._route(other, tree), trees._route(other, alone))
+
+
+def test_svm_weights_are_the_optimum_after_few_passes():
+    """The loss is strictly convex, so weights that no small change improves are the only best ones."""
+    draw = np.random.default_rng(5)
+    for n, k in [(120, 257), (900, 40)]:  # fewer and more rows than features
+        z = draw.normal(size=(n, k)) / math.sqrt(k)
+        y = np.where(z[:, 0] + draw.normal(size=n) / math.sqrt(k) > 0, 1.0, -1.0)
+        w = learners._hinge_weights(z, y, 1.0, 30, 1e-6)
+
+        def loss(v):
+            return 0.5 * v @ v + np.maximum(0.0, 1 - y * (z @ v)).sum()
+
+        for step in (1e-3, 1e-2, 0.1):
+            for _ in range(20):
+                assert loss(w) < loss(w + step * draw.normal(size=k))
+        assert loss(w) < loss(0.999 * w) and loss(w) < loss(1.001 * w)
+    assert learners._hinge_weights(np.array([[0.5]]), np.array([1.0]), 1.0, 30, 1e-6) == pytest.approx(0.5, abs=1e-4)
+    two = np.array([[1.0], [-1.0]])
+    assert learners._hinge_weights(two, np.array([1.0, -1.0]), 1.0, 30, 1e-6) == pytest.approx(1.0, abs=1e-4)
+
+
+def test_svm_ignores_rows_without_numbers():
+    z = np.array([[1.0, 0.5], [-1.0, 0.5], [np.nan, 1.0]])
+    w = learners._hinge_weights(z, np.array([1.0, -1.0, 1.0]), 1.0, 200, 1e-6)
+    assert np.allclose(w, learners._hinge_weights(z[:2], np.array([1.0, -1.0]), 1.0, 200, 1e-6))
+    assert learners._hinge_weights(z[2:], np.array([1.0]), 1.0, 200, 1e-6).tolist() == [0, 0]
