@@ -283,3 +283,20 @@ def test_svm_ignores_rows_without_numbers():
     w = learners._hinge_weights(z, np.array([1.0, -1.0, 1.0]), 1.0, 200, 1e-6)
     assert np.allclose(w, learners._hinge_weights(z[:2], np.array([1.0, -1.0]), 1.0, 200, 1e-6))
     assert learners._hinge_weights(z[2:], np.array([1.0]), 1.0, 200, 1e-6).tolist() == [0, 0]
+
+
+def test_first_step_of_the_network_goes_against_the_gradient():
+    """Adam's first step has nearly the learning rate's length in every parameter that the loss depends on."""
+    draw = np.random.default_rng(3)
+    x, y, hidden, alpha = draw.normal(size=(12, 3)), np.arange(12) % 2.0, 5, 0.1
+    theta = learners._mlp_init(3, hidden, 42, 1)
+
+    def loss(t):
+        p = learners._mlp_proba(x, t, hidden)
+        weights = np.concatenate([t[:15], t[20:25]])  # biases have no penalty
+        return -np.log(np.where(y > 0, p, 1 - p)).mean() + 0.5 * alpha * weights @ weights / len(x)
+
+    slope = np.array([(loss(theta + d) - loss(theta - d)) / 2e-6 for d in 1e-6 * np.eye(len(theta))])
+    moved = learners._mlp_train(x, y, theta, hidden, 1, alpha, 1e-3, 200, 1e-4, 10, draw) - theta
+    assert (np.abs(slope) > 1e-4).sum() > 15
+    assert np.allclose(moved, -1e-3 * slope / (np.abs(slope) + 1e-8 / math.sqrt(1e-3)), atol=1e-7)
