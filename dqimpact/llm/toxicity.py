@@ -33,6 +33,7 @@ MIN_Z = 3.0
 MIN_ODDS = 1.0
 PRIOR_WORDS = 1_000.0
 LEAST_PRIOR = 0.5
+WORDS_AT_ONCE = 100_000  # distinct words that a task counts before it hands them on
 PASSAGE_SHARE = 0.1  # share of marked words expected in a toxic passage
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -94,13 +95,22 @@ def _hits(text: str, scores: dict[str, float]) -> tuple[int, list[tuple[int, flo
 
 def _word_counts(training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = {0: Counter(), 1: Counter()}
+
+        def taken() -> pd.DataFrame:
+            words = [*(counts[0].keys() | counts[1].keys())]
+            out = pd.DataFrame({"word": words, **{f"n{k}": [c[w] for w in words] for k, c in counts.items()}})
+            for c in counts.values():
+                c.clear()
+            return out
+
         for batch in batches:
-            counts = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["_text"], batch["toxic"]):
                 counts[toxic].update(set(_WORD.findall(text.lower())))
-            words = [*(counts[0].keys() | counts[1].keys())]
-            if words:  # there are none in a batch of empty texts
-                yield pd.DataFrame({"word": words, **{f"n{k}": [c[w] for w in words] for k, c in counts.items()}})
+                if len(counts[0]) + len(counts[1]) >= WORDS_AT_ONCE:
+                    yield taken()
+        if counts[0] or counts[1]:  # there are none in empty texts
+            yield taken()
 
     parts = training.mapInPandas(releasing(run), "word string, n0 bigint, n1 bigint")
     return parts.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
